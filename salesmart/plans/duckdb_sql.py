@@ -460,3 +460,101 @@ FROM ranked_lines r JOIN winners w
   ON r.InvoiceNo IS NOT DISTINCT FROM w.InvoiceNo AND r.StockCode IS NOT DISTINCT FROM w.StockCode
  AND r.CustomerID IS NOT DISTINCT FROM w.CustomerID
 WHERE r.line_rank > 1"""
+
+INVOICE_TOTALS = "WITH " + SILVER_CTE + """
+SELECT InvoiceNo, CustomerID, Country, count(*) AS Lines, count(DISTINCT StockCode) AS Products,
+       CAST(sum(Quantity) AS BIGINT) AS TotalQuantity, CAST(sum(cents) AS BIGINT) / 100.0 AS InvoiceRevenue,
+       min(InvoiceDate) AS InvoiceTime, max(InvoiceDate) AS LastLineTime
+FROM silver GROUP BY InvoiceNo, CustomerID, Country"""
+
+PRODUCT_CATEGORY_SUMMARY = "WITH " + SILVER_CTE + """,
+total AS (SELECT CAST(sum(cents) AS BIGINT) AS all_cents FROM silver),
+g AS (SELECT ProductCategory, count(*) AS Lines, CAST(sum(Quantity) AS BIGINT) AS Quantity,
+             CAST(sum(cents) AS BIGINT) AS cents, count(DISTINCT InvoiceNo) AS Orders,
+             count(DISTINCT CustomerID) AS Customers
+      FROM silver GROUP BY ProductCategory)
+SELECT ProductCategory, Lines, Quantity, cents / 100.0 AS Revenue, Orders, Customers,
+       CASE WHEN all_cents > 0 THEN ((2 * cents * 10000 + all_cents) // (2 * all_cents)) / 100.0 END AS RevenueShare
+FROM g, total"""
+
+PAYING_CTE = SILVER_CTE + """,
+paying AS (SELECT * FROM silver WHERE TotalPrice > 0 AND InvoiceDate IS NOT NULL),
+cust_month AS (SELECT DISTINCT CustomerID, Year * 12 + Month - 1 AS m FROM paying),
+first_month AS (SELECT CustomerID, min(m) AS fm FROM cust_month GROUP BY CustomerID)"""
+
+MONTHLY_ACTIVE_CUSTOMERS = "WITH " + PAYING_CTE + """
+SELECT Year, Month, count(DISTINCT CustomerID) AS ActiveCustomers, count(DISTINCT InvoiceNo) AS Orders,
+       CAST(sum(cents) AS BIGINT) / 100.0 AS Revenue
+FROM paying GROUP BY Year, Month"""
+
+NEW_VS_RETURNING_MONTHLY = "WITH " + PAYING_CTE + """
+SELECT CAST(m // 12 AS INTEGER) AS Year, CAST(m % 12 + 1 AS INTEGER) AS Month,
+       count(*) FILTER (WHERE m = fm) AS NewCustomers, count(*) FILTER (WHERE m > fm) AS ReturningCustomers
+FROM cust_month JOIN first_month USING (CustomerID) GROUP BY m"""
+
+COHORT_RETENTION = "WITH " + PAYING_CTE + """,
+last_month AS (SELECT max(m) AS lm FROM cust_month),
+sizes AS (SELECT fm, count(*) AS CohortSize FROM first_month GROUP BY fm),
+active AS (SELECT fm, m - fm AS since, count(*) AS n FROM cust_month JOIN first_month USING (CustomerID) GROUP BY fm, m),
+grid AS (SELECT fm, CohortSize, unnest(range(0, lm - fm + 1)) AS since FROM sizes, last_month)
+SELECT CAST(fm // 12 AS VARCHAR) || '-' || lpad(CAST(fm % 12 + 1 AS VARCHAR), 2, '0') AS CohortMonth,
+       CAST(g.since AS INTEGER) AS MonthsSince, CohortSize, CAST(coalesce(a.n, 0) AS BIGINT) AS ActiveCustomers,
+       coalesce(a.n, 0) / CohortSize AS Retention
+FROM grid g LEFT JOIN active a USING (fm, since)"""
+
+CUSTOMER_INTERPURCHASE_GAP = "WITH " + PAYING_CTE + """,
+days AS (SELECT DISTINCT CustomerID, CAST(InvoiceDate AS DATE) AS d FROM paying),
+gaps AS (SELECT CustomerID, d, date_diff('day', lag(d) OVER (PARTITION BY CustomerID ORDER BY d), d) AS gap FROM days)
+SELECT CustomerID, count(*) AS PurchaseDays, min(d) AS FirstDay, max(d) AS LastDay,
+       CASE WHEN count(*) > 1 THEN date_diff('day', min(d), max(d)) / (count(*) - 1) END AS MeanGapDays,
+       CAST(max(gap) AS INTEGER) AS MaxGapDays
+FROM gaps GROUP BY CustomerID"""
+
+MONTHLY_REVENUE_GROWTH = "WITH " + SILVER_CTE + """,
+months AS (SELECT Year, Month, Year * 12 + Month - 1 AS m, CAST(sum(cents) AS BIGINT) AS cents
+           FROM silver WHERE InvoiceDate IS NOT NULL GROUP BY Year, Month),
+withprev AS (SELECT a.Year, a.Month, a.cents, b.cents AS prev FROM months a LEFT JOIN months b ON b.m = a.m - 1)
+SELECT Year, Month, cents / 100.0 AS Revenue, prev / 100.0 AS PrevRevenue,
+       CASE WHEN prev > 0 THEN sign(cents - prev) * ((2 * abs(cents - prev) * 10000 + prev) // (2 * prev)) / 100.0 END AS GrowthPct
+FROM withprev"""
+
+WEEKDAY_HOUR_REVENUE = "WITH " + SILVER_CTE + """
+SELECT DayOfWeek, DayName, Hour, CAST(sum(cents) AS BIGINT) / 100.0 AS Revenue, count(DISTINCT InvoiceNo) AS Orders,
+       count(*) AS Lines
+FROM silver WHERE InvoiceDate IS NOT NULL GROUP BY DayOfWeek, DayName, Hour"""
+
+DAILY_REVENUE_CALENDAR = "WITH " + SILVER_CTE + """,
+daily AS (SELECT CAST(InvoiceDate AS DATE) AS Date, CAST(sum(cents) AS BIGINT) AS cents
+          FROM silver WHERE InvoiceDate IS NOT NULL GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(Date), max(Date), INTERVAL 1 DAY)) AS DATE) AS Date FROM daily),
+days AS (SELECT cal.Date, coalesce(daily.cents, 0) AS cents, daily.cents IS NOT NULL AS HasSales
+         FROM cal LEFT JOIN daily USING (Date)),
+framed AS (SELECT *, sum(cents) OVER w AS c7, count(*) OVER w AS n7 FROM days
+           WINDOW w AS (ORDER BY Date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT Date, cents / 100.0 AS DailyRevenue, HasSales, ((2 * c7 + n7) // (2 * n7)) / 100.0 AS MovingAvg7CalendarDays
+FROM framed"""
+
+PRODUCT_MONTHLY_SALES = "WITH " + SILVER_CTE + """
+SELECT StockCode, Description, Year, Month, CAST(sum(Quantity) AS BIGINT) AS Quantity,
+       CAST(sum(cents) AS BIGINT) / 100.0 AS Revenue, count(DISTINCT InvoiceNo) AS Orders,
+       count(DISTINCT CustomerID) AS Customers
+FROM silver WHERE ProductCategory = 'Product' AND InvoiceDate IS NOT NULL
+GROUP BY StockCode, Description, Year, Month"""
+
+INVOICES_SPANNING_HOURS = "WITH " + SILVER_CTE + """
+SELECT InvoiceNo, count(DISTINCT date_trunc('hour', InvoiceDate)) AS hour_buckets, min(InvoiceDate) AS first_time,
+       max(InvoiceDate) AS last_time, count(*) AS lines
+FROM silver WHERE InvoiceDate IS NOT NULL GROUP BY InvoiceNo HAVING count(DISTINCT date_trunc('hour', InvoiceDate)) >= 2"""
+
+UPDATE_ARRIVAL_DELAYS = """
+WITH f AS (
+  SELECT batch_id, msg_id, received_at,
+         CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+              THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS t
+  FROM invoice_updates
+)
+SELECT batch_id, count(*) AS rows, count(DISTINCT msg_id) AS messages, count(*) - count(DISTINCT msg_id) AS resent,
+       count(DISTINCT msg_id) FILTER (WHERE t IS NULL) AS bad_dates,
+       count(DISTINCT msg_id) FILTER (WHERE epoch_us(received_at) - epoch_us(t) > 24 * 3600000000) AS late_lines,
+       max(epoch_us(received_at) - epoch_us(t)) / 3600000000.0 AS max_delay_hours
+FROM f GROUP BY batch_id"""

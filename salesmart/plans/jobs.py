@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import from_cents, to_cents
-from salesmart.operators import cleaning, customers, enrich, reports
+from salesmart.operators import activity, cleaning, customers, enrich, feed, reports
 from salesmart.plans.layers import ALL_TABLES, Layers
 from salesmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from salesmart.session import prepare, work_dir
@@ -253,3 +253,54 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         ).select(F.lit(order).alias("_order"), F.lit(name).alias("source"), from_cents("_cents").alias("revenue"), "row_count")
         out = one if out is None else out.unionByName(one)
     return out.orderBy("_order").drop("_order")
+
+
+# --- sales and activity analyses --------------------------------------------
+
+
+def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.invoice_totals(layers(spark, source_dir).silver)
+
+
+def product_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.product_category_summary(layers(spark, source_dir).silver)
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.monthly_active_customers(layers(spark, source_dir).silver)
+
+
+def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.new_vs_returning_monthly(layers(spark, source_dir).silver)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.cohort_retention(layers(spark, source_dir).silver)
+
+
+def customer_interpurchase_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.customer_interpurchase_gap(layers(spark, source_dir).silver)
+
+
+def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.monthly_revenue_growth(layers(spark, source_dir).silver)
+
+
+def weekday_hour_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.weekday_hour_revenue(layers(spark, source_dir).silver)
+
+
+def daily_revenue_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.daily_revenue_calendar(layers(spark, source_dir).silver)
+
+
+def product_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.product_monthly_sales(layers(spark, source_dir).silver)
+
+
+def invoices_spanning_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.invoices_spanning_hours(layers(spark, source_dir).silver)
+
+
+def update_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.update_arrival_delays(Inputs(prepare(spark), source_dir).invoice_updates)
