@@ -558,3 +558,42 @@ SELECT batch_id, count(*) AS rows, count(DISTINCT msg_id) AS messages, count(*)
        count(DISTINCT msg_id) FILTER (WHERE epoch_us(received_at) - epoch_us(t) > 24 * 3600000000) AS late_lines,
        max(epoch_us(received_at) - epoch_us(t)) / 3600000000.0 AS max_delay_hours
 FROM f GROUP BY batch_id"""
+
+
+def _snapshot_segments(name: str, as_of: str) -> str:
+    """A CTE scoring customers as they stood at ``as_of``."""
+    return f"""
+{name}_metrics AS (
+  SELECT CustomerID, Country,
+         date_diff('day', CAST(max(InvoiceDate) AS DATE), CAST(TIMESTAMP '{as_of}' AS DATE)) AS Recency,
+         count(DISTINCT InvoiceNo) AS Frequency, CAST(sum(cents) AS BIGINT) AS cents
+  FROM silver WHERE CustomerID IS NOT NULL AND TotalPrice > 0 AND InvoiceDate < TIMESTAMP '{as_of}'
+  GROUP BY CustomerID, Country
+),
+{name}_scored AS (
+  SELECT CustomerID, Country,
+    CAST(6 - ntile(5) OVER (ORDER BY Recency, CustomerID NULLS LAST, Country NULLS LAST) AS VARCHAR)
+    || CAST(ntile(5) OVER (ORDER BY Frequency DESC, CustomerID NULLS LAST, Country NULLS LAST) AS VARCHAR)
+    || CAST(ntile(5) OVER (ORDER BY cents DESC, CustomerID NULLS LAST, Country NULLS LAST) AS VARCHAR) AS code
+  FROM {name}_metrics WHERE cents > 0 AND Frequency > 0 AND Recency >= 0
+),
+{name} AS (
+  SELECT s.CustomerID, s.Country, coalesce(sc.segment, 'Others') AS segment
+  FROM {name}_scored s LEFT JOIN segment_codes sc ON sc.rfm_code = s.code
+)"""
+
+
+SEGMENT_MIGRATION = (
+    "WITH "
+    + SILVER_CTE
+    + ","
+    + _snapshot_segments("seg_before", "2023-01-01 00:00:00")
+    + ","
+    + _snapshot_segments("seg_after", "2024-01-01 00:00:00")
+    + """
+SELECT coalesce(b.segment, 'None') AS segment_before, coalesce(a.segment, 'None') AS segment_after,
+       count(*) AS customers
+FROM seg_before b FULL OUTER JOIN seg_after a
+  ON b.CustomerID = a.CustomerID AND b.Country IS NOT DISTINCT FROM a.Country
+GROUP BY ALL"""
+)

@@ -10,12 +10,13 @@ lazily, so each compiles into one plan from the raw scan.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import from_cents, to_cents
-from salesmart.operators import activity, cleaning, customers, enrich, feed, reports
+from salesmart.operators import activity, cleaning, customers, enrich, feed, history, reports, sampling, sketches
 from salesmart.plans.layers import ALL_TABLES, Layers
 from salesmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from salesmart.session import prepare, work_dir
@@ -304,3 +305,58 @@ def invoices_spanning_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def update_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.update_arrival_delays(Inputs(prepare(spark), source_dir).invoice_updates)
+
+
+# --- sketches, sampling and segment history ---------------------------------
+
+
+def approx_distinct_customers_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_country_month(layers(spark, source_dir).silver)
+
+
+def approx_rfm_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_rfm_cutoffs(layers(spark, source_dir).gold_customers)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_top_products(layers(spark, source_dir).silver)
+
+
+def approx_median_invoice_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_median_invoice_value(layers(spark, source_dir).silver)
+
+
+def stratified_customer_sample(spark: SparkSession, source_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """One tenth of the customers of every segment, drawn at random."""
+    customers_df = layers(spark, source_dir).gold_customers.select(
+        "CustomerID", "Country", "CustomerSegment", "Monetary", "Frequency", "Recency"
+    )
+    return sampling.stratified_sample(customers_df, "CustomerSegment", ["CustomerID", "Country"], fraction, seed)
+
+
+def segment_migration(
+    spark: SparkSession, source_dir: str, before: str = "2023-01-01 00:00:00", after: str = "2024-01-01 00:00:00"
+) -> DataFrame:
+    run = layers(spark, source_dir)
+    return history.segment_migration(run.silver, run.inputs.segment_codes, before, after)
+
+
+def customer_segment_history(
+    spark: SparkSession, source_dir: str, first: date = date(2022, 1, 31), last: date = date(2023, 12, 31)
+) -> DataFrame:
+    """Segment validity periods over month ends, merged one month end at a
+    time into a saved history table."""
+    run = layers(spark, source_dir)
+    store = TableStore(spark, work_dir(spark))
+    metrics = history.month_end_metrics(run.silver, first, last)
+    snapshots = (
+        history.scored_snapshots(metrics, run.inputs.segment_codes)
+        .select("CustomerID", "Country", "snapshot", "CustomerSegment")
+        .checkpoint(eager=True)
+    )
+    table = None
+    for month_end in history.month_ends(first, last):
+        merged = history.merge_segment_snapshot(table, snapshots.where(F.col("snapshot") == F.lit(month_end)), month_end)
+        # The merge reads the saved history; cut that lineage before replacing it.
+        table = store.write(merged.checkpoint(eager=True), "segment_history")
+    return table.select("CustomerID", "Country", "CustomerSegment", "valid_from", "valid_to", "is_current")
