@@ -597,3 +597,16 @@ FROM seg_before b FULL OUTER JOIN seg_after a
   ON b.CustomerID = a.CustomerID AND b.Country IS NOT DISTINCT FROM a.Country
 GROUP BY ALL"""
 )
+
+PRODUCT_PAIR_AFFINITY = "WITH " + SILVER_CTE + """,
+basket_items AS (SELECT DISTINCT InvoiceNo, StockCode FROM silver
+                 WHERE ProductCategory = 'Product' AND StockCode IS NOT NULL),
+n AS (SELECT count(DISTINCT InvoiceNo) AS n FROM silver WHERE ProductCategory = 'Product'),
+item_counts AS (SELECT StockCode, count(*) AS c FROM basket_items GROUP BY StockCode),
+pairs AS (SELECT a.StockCode AS item_a, b.StockCode AS item_b, count(*) AS together
+          FROM basket_items a JOIN basket_items b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode
+          GROUP BY 1, 2)
+SELECT item_a, item_b, together, together / n AS support, together / ca.c AS confidence_a_b,
+       together / cb.c AS confidence_b_a, (together / n) * n * n / (ca.c * cb.c) AS lift
+FROM pairs JOIN item_counts ca ON ca.StockCode = item_a JOIN item_counts cb ON cb.StockCode = item_b, n
+WHERE together >= greatest(2, (n + 999) // 1000)"""

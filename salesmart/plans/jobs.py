@@ -16,7 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import from_cents, to_cents
-from salesmart.operators import activity, cleaning, customers, enrich, feed, history, reports, sampling, sketches
+from salesmart.operators import (
+    activity,
+    baskets,
+    cleaning,
+    customers,
+    enrich,
+    feed,
+    history,
+    learning,
+    reports,
+    sampling,
+    sketches,
+)
 from salesmart.plans.layers import ALL_TABLES, Layers
 from salesmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from salesmart.session import prepare, work_dir
@@ -360,3 +372,31 @@ def customer_segment_history(
         # The merge reads the saved history; cut that lineage before replacing it.
         table = store.write(merged.checkpoint(eager=True), "segment_history")
     return table.select("CustomerID", "Country", "CustomerSegment", "valid_from", "valid_to", "is_current")
+
+
+# --- baskets and learning ---------------------------------------------------
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_pair_affinity(layers(spark, source_dir).silver)
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(layers(spark, source_dir).silver)
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.association_rules(layers(spark, source_dir).silver)
+
+
+def rfm_kmeans_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = layers(spark, source_dir)
+    return learning.rfm_kmeans_clusters(customers.valid_customers(run.customer_metrics))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.product_recommendations(layers(spark, source_dir).silver)
+
+
+def customer_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.customer_spend_forecast(layers(spark, source_dir).silver)
