@@ -610,3 +610,44 @@ SELECT item_a, item_b, together, together / n AS support, together / ca.c AS con
        together / cb.c AS confidence_b_a, (together / n) * n * n / (ca.c * cb.c) AS lift
 FROM pairs JOIN item_counts ca ON ca.StockCode = item_a JOIN item_counts cb ON cb.StockCode = item_b, n
 WHERE together >= greatest(2, (n + 999) // 1000)"""
+
+# The feed: each message once, cleaned as bronze.
+FEED_BRONZE_CTE = """
+feed_once AS (SELECT * FROM invoice_updates QUALIFY row_number() OVER (PARTITION BY msg_id) = 1),
+feed_bronze AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity,
+         CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+              THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS InvoiceDate,
+         UnitPrice, CAST(trunc(CustomerID) AS INTEGER) AS CustomerID, Country,
+         Quantity * UnitPrice AS TotalPrice, msg_id, batch_id, received_at,
+         CAST(round(CAST(Quantity AS DECIMAL(10,0)) * CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(27,17)), 2) * 100 AS BIGINT) AS cents
+  FROM feed_once
+  WHERE Quantity > 0
+    AND UnitPrice IS NOT NULL AND NOT isnan(UnitPrice) AND UnitPrice > 0
+    AND CustomerID IS NOT NULL AND NOT isnan(CustomerID)
+    AND trunc(CustomerID) BETWEEN -2147483648 AND 2147483647
+)"""
+
+INCREMENTAL_BRONZE_APPEND = "WITH " + BRONZE_CTE + "," + FEED_BRONZE_CTE + """
+SELECT *, CAST(NULL AS BIGINT) AS msg_id, CAST(NULL AS BIGINT) AS batch_id, CAST(NULL AS TIMESTAMP) AS received_at
+FROM bronze
+UNION ALL
+SELECT * EXCLUDE (cents) FROM feed_bronze"""
+
+STREAMING_BRONZE_INGEST = "WITH " + FEED_BRONZE_CTE + " SELECT * EXCLUDE (cents) FROM feed_bronze"
+
+STREAMING_DAILY_REVENUE = "WITH " + FEED_BRONZE_CTE + """
+SELECT CAST(InvoiceDate AS DATE) AS Date, CAST(sum(cents) AS BIGINT) / 100.0 AS DailyRevenue, count(*) AS DailyLines,
+       count(DISTINCT InvoiceNo) AS DailyOrders, count(DISTINCT CustomerID) AS DailyCustomers
+FROM feed_bronze WHERE InvoiceDate IS NOT NULL GROUP BY 1"""
+
+STREAMING_COUNTRY_MONTH_REVENUE = "WITH " + FEED_BRONZE_CTE + """
+SELECT Country, CAST(year(InvoiceDate) AS INTEGER) AS Year, CAST(month(InvoiceDate) AS INTEGER) AS Month,
+       CAST(sum(cents) AS BIGINT) / 100.0 AS Revenue, count(*) AS Lines, count(DISTINCT InvoiceNo) AS Orders,
+       count(DISTINCT CustomerID) AS Customers
+FROM feed_bronze WHERE InvoiceDate IS NOT NULL GROUP BY 1, 2, 3"""
+
+STREAMING_CUSTOMER_METRICS = "WITH " + FEED_BRONZE_CTE + """
+SELECT CustomerID, Country, count(DISTINCT InvoiceNo) AS Frequency, CAST(sum(cents) AS BIGINT) / 100.0 AS Monetary,
+       count(*) AS Lines, max(InvoiceDate) AS LastPurchase
+FROM feed_bronze WHERE cents > 0 GROUP BY CustomerID, Country"""
