@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import from_cents, mean_cents, to_cents
 from salesmart.functions.rules import segment_expression
-from salesmart.operators.ranking import add_ntile, global_row_number, ntile_from_rank
+from salesmart.operators.ranking import stacked_ntiles
 
 CUSTOMER_KEY = ["CustomerID", "Country"]
 
@@ -118,21 +118,32 @@ def rfm_scores(
 ) -> DataFrame:
     """Add R_Score, F_Score, M_Score and the three-digit RFM_Score.
 
-    ``group`` names columns (such as a snapshot date) that split the customers
-    into independent scorings done in one pass: they lead the order and the
-    bucket is computed within each group.
+    The three quintile orders are numbered in one distributed pass (see
+    :func:`~salesmart.operators.ranking.stacked_ntiles`).  ``group`` names
+    columns (such as a snapshot date) that split the customers into
+    independent scorings done in the same pass.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
-    group = group or []
+    group = list(group or [])
     # One row per customer: small next to the lines it came from.  Saving it
-    # once keeps the three rankings from re-running the line pipeline.
+    # once keeps the ranking and the join back from re-running the lines.
     customers = customers.checkpoint(eager=True)
-    if group:
-        return _grouped_scores(customers, direction, group, num_partitions)
-    scored = add_ntile(customers, _tie_break([F.col("Recency").asc_nulls_last()]), "_r", 5, num_partitions)
-    scored = add_ntile(scored, _tie_break([F.col("Frequency").desc_nulls_last()]), "_f", 5, num_partitions)
-    scored = add_ntile(scored, _tie_break([F.col("Monetary").desc_nulls_last()]), "_m", 5, num_partitions)
+    buckets = stacked_ntiles(
+        customers,
+        CUSTOMER_KEY,
+        {"_r": F.col("Recency"), "_f": -F.col("Frequency"), "_m": -F.col("Monetary")},
+        5,
+        group,
+        [F.col("CustomerID").asc_nulls_last(), F.col("Country").asc_nulls_last()],
+        num_partitions,
+    )
+    keys = group + CUSTOMER_KEY
+    cond = None
+    for k in keys:
+        one = customers[k].eqNullSafe(buckets[k])
+        cond = one if cond is None else cond & one
+    scored = customers.join(buckets, cond).select(*[customers[c] for c in customers.columns], "_r", "_f", "_m")
     return _finish_scores(scored, direction)
 
 
@@ -148,25 +159,6 @@ def _finish_scores(scored: DataFrame, direction: str) -> DataFrame:
     )
 
 
-def _grouped_scores(customers: DataFrame, direction: str, group: list[str], num_partitions) -> DataFrame:
-    sizes = customers.groupBy(*group).agg(F.count(F.lit(1)).alias("_gn"))
-    lead = [F.col(g).asc_nulls_last() for g in group]
-    out = customers
-    for measure, col_order, tag in (
-        ("Recency", F.col("Recency").asc_nulls_last(), "_r"),
-        ("Frequency", F.col("Frequency").desc_nulls_last(), "_f"),
-        ("Monetary", F.col("Monetary").desc_nulls_last(), "_m"),
-    ):
-        numbered = global_row_number(out, _tie_break(lead + [col_order]), "_rn", None, num_partitions)
-        # Row number of the first row of each group = rows of all earlier groups + 1.
-        starts = numbered.groupBy(*group).agg(F.min("_rn").alias("_start"))
-        numbered = numbered.join(F.broadcast(starts), group).join(F.broadcast(sizes), group)
-        out = numbered.withColumn(tag, ntile_from_rank(F.col("_rn") - F.col("_start") + 1, F.col("_gn"), 5)).drop(
-            "_rn", "_start", "_gn"
-        )
-    return _finish_scores(out, direction)
-
-
 def rfm_segments(scored: DataFrame, segment_codes: DataFrame) -> DataFrame:
     """Add CustomerSegment: the segment listed for the RFM code, else Others."""
     return scored.withColumn("CustomerSegment", segment_expression(segment_codes, "RFM_Score"))

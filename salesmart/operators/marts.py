@@ -23,7 +23,7 @@ from salesmart.functions.money import (
     to_cents,
 )
 from salesmart.functions.times import weekend_flag
-from salesmart.operators.ranking import add_dense_rank_desc
+from salesmart.operators.ranking import add_dense_ranks_desc
 
 PRODUCT_COLUMNS = [
     "StockCode",
@@ -126,11 +126,13 @@ def product_performance(silver: DataFrame, category: str = "Product") -> DataFra
 def product_rankings(products: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Dense ranks over all products by revenue, quantity and customers,
     highest first."""
-    # One row per product: saved once so the three rankings reuse it.
+    # One row per product: saved once so ranking and joins reuse it.
     products = products.checkpoint(eager=True)
-    ranked = add_dense_rank_desc(products, "TotalRevenue", "RevenueRank", num_partitions)
-    ranked = add_dense_rank_desc(ranked, "TotalQuantitySold", "QuantityRank", num_partitions)
-    return add_dense_rank_desc(ranked, "UniqueCustomers", "PopularityRank", num_partitions)
+    return add_dense_ranks_desc(
+        products,
+        {"RevenueRank": "TotalRevenue", "QuantityRank": "TotalQuantitySold", "PopularityRank": "UniqueCustomers"},
+        num_partitions,
+    )
 
 
 def gold_products(silver: DataFrame, created_at: datetime | None = None) -> DataFrame:

@@ -120,3 +120,73 @@ def add_dense_rank_desc(
     lookup = F.broadcast(numbered) if distinct_values <= broadcast_rows else numbered
     joined = df.join(lookup, df[value].eqNullSafe(lookup[value]), "left")
     return joined.select(*[df[c] for c in df.columns], lookup[name])
+
+
+def stacked_ntiles(
+    df: DataFrame,
+    key: Sequence[str],
+    measures: dict[str, Column],
+    buckets: int = 5,
+    group: Sequence[str] = (),
+    tie_break: Sequence[Column] = (),
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``ntile(buckets)`` of every row under several orders in one pass.
+
+    ``measures`` maps an output column to an ascending sort value (negate a
+    value to sort it descending).  The rows are stacked narrowly as (group,
+    key, measure, value), numbered once with :func:`global_row_number`
+    (group and measure lead the order, ``tie_break`` follows the value), and
+    pivoted back to one row per (group, key) with one bucket column per
+    measure.  One range sort over narrow rows replaces one wide sort per
+    measure."""
+    tags = list(measures)
+    narrow = df.select(
+        *group,
+        *key,
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("_m"), measures[t].cast("double").alias("_v")) for i, t in enumerate(tags)])
+        ).alias("_s"),
+    ).select(*group, *key, "_s._m", "_s._v")
+    order = [F.col(g).asc_nulls_last() for g in group] + [F.col("_m"), F.col("_v").asc_nulls_last(), *tie_break]
+    numbered = global_row_number(narrow, order, "_rn", None, num_partitions)
+    # One row per (group, measure): bounded by the number of groups times measures.
+    starts = numbered.groupBy(*group, "_m").agg(F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    bucketed = numbered.join(F.broadcast(starts), [*group, "_m"]).select(
+        *group, *key, "_m", ntile_from_rank(F.col("_rn") - F.col("_start") + 1, F.col("_n"), buckets).alias("_b")
+    )
+    return bucketed.groupBy(*group, *key).agg(
+        *[F.max(F.when(F.col("_m") == i, F.col("_b"))).alias(t) for i, t in enumerate(tags)]
+    )
+
+
+def add_dense_ranks_desc(
+    df: DataFrame,
+    values: dict[str, str],
+    num_partitions: int | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """``df`` with a dense rank (highest first, NULL last, no gaps) for each
+    ``{rank column: value column}``, all numbered in one distributed pass
+    over the stacked distinct values.  Each lookup is broadcast only when
+    the counted number of distinct values is below ``broadcast_rows``."""
+    names = list(values)
+    stacked = None
+    for i, name in enumerate(names):
+        one = df.select(F.lit(i).alias("_m"), F.col(values[name]).cast("double").alias("_v")).distinct()
+        stacked = one if stacked is None else stacked.unionByName(one)
+    order = [F.col("_m"), F.col("_v").desc_nulls_last()]
+    numbered = global_row_number(stacked, order, "_rn", None, num_partitions)
+    starts = numbered.groupBy("_m").agg(F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    sizes = {r["_m"]: r["_n"] for r in starts.collect()}
+    ranked = numbered.join(F.broadcast(starts), "_m").select(
+        "_m", "_v", (F.col("_rn") - F.col("_start") + 1).cast("int").alias("_rank")
+    )
+    out = df
+    for i, name in enumerate(names):
+        lookup = ranked.where(F.col("_m") == i).select(F.col("_v").alias(f"_v{i}"), F.col("_rank").alias(name))
+        if sizes.get(i, 0) <= broadcast_rows:
+            lookup = F.broadcast(lookup)
+        cond = F.col(values[name]).cast("double").eqNullSafe(lookup[f"_v{i}"])
+        out = out.join(lookup, cond, "left").drop(f"_v{i}")
+    return out
