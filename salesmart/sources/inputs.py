@@ -21,10 +21,23 @@ from salesmart.schema import (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` itself, or spread round-robin over the cluster's cores when
+    its scan has fewer splits than cores.
+
+    A file is split by row groups, so one large row group pins all per-line
+    work (time parsing, cleaning, writing) to a single task.  Large inputs
+    have many splits and are left as they are, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """The raw export under its fixed eight-column schema.  Any file format
     Spark reads works (``parquet``, ``csv`` with ``header=True``, ``json``)."""
-    return spark.read.schema(INVOICE_SCHEMA).format(fmt).options(**options).load(path)
+    return spread(spark.read.schema(INVOICE_SCHEMA).format(fmt).options(**options).load(path))
 
 
 def invoice_lines_from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
@@ -37,7 +50,7 @@ def invoice_lines_from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataF
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The late-delivery feed under its fixed eleven-column schema, with the
     arrival time as a (UTC-session) timestamp."""
-    raw = spark.read.schema(FEED_SCHEMA).parquet(path)
+    raw = spread(spark.read.schema(FEED_SCHEMA).parquet(path))
     return raw.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
