@@ -215,3 +215,50 @@ def invoices_spanning_hours(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
     )
     return g.where(F.col("hour_buckets") >= 2)
+
+
+def cancellation_rates(raw: DataFrame) -> DataFrame:
+    """Per product code of the export: units and value sold on regular
+    invoices, units and value taken back on cancellation invoices (``C``
+    prefix, negative quantity), and the share of sold units cancelled.
+
+    Read from the raw export, since bronze drops negative quantities.  Only
+    lines with a positive price count; NaN prices and quantities are left
+    out.  Value is in exact cents."""
+    priced = raw.where(
+        F.col("StockCode").isNotNull() & F.col("UnitPrice").isNotNull() & ~F.isnan("UnitPrice")
+        & (F.col("UnitPrice") > 0) & F.col("Quantity").isNotNull()
+    )
+    cancelled = F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0)
+    sold = ~F.col("InvoiceNo").startswith("C") & (F.col("Quantity") > 0)
+    cents = F.round(
+        F.abs(F.col("Quantity")).cast("decimal(10,0)") * F.col("UnitPrice").try_cast("decimal(27,17)") * 100, 0
+    ).cast("long")
+    g = priced.groupBy("StockCode").agg(
+        F.coalesce(F.sum(F.when(sold, F.col("Quantity"))), F.lit(0)).alias("UnitsSold"),
+        F.coalesce(F.sum(F.when(sold, cents)), F.lit(0)).alias("_sold_cents"),
+        F.coalesce(F.sum(F.when(cancelled, -F.col("Quantity"))), F.lit(0)).alias("UnitsCancelled"),
+        F.coalesce(F.sum(F.when(cancelled, cents)), F.lit(0)).alias("_cancel_cents"),
+        F.count_if(cancelled).alias("CancelledLines"),
+    )
+    rate = half_up_div(F.col("UnitsCancelled") * 10000, F.col("UnitsSold")) / F.lit(100.0)
+    return g.where((F.col("UnitsSold") > 0) | (F.col("UnitsCancelled") > 0)).select(
+        "StockCode",
+        F.col("UnitsSold").cast("long").alias("UnitsSold"),
+        from_cents("_sold_cents").alias("ValueSold"),
+        F.col("UnitsCancelled").cast("long").alias("UnitsCancelled"),
+        from_cents("_cancel_cents").alias("ValueCancelled"),
+        "CancelledLines",
+        rate.alias("CancelledPct"),
+    )
+
+
+def basket_size_distribution(silver: DataFrame) -> DataFrame:
+    """Invoices by their number of distinct products: invoice count,
+    revenue and mean invoice revenue per size, for shipping-tier pricing."""
+    per_invoice = invoice_totals(silver).select("Products", to_cents("InvoiceRevenue").alias("_cents"))
+    g = per_invoice.groupBy("Products").agg(F.count(F.lit(1)).alias("Invoices"), F.sum("_cents").alias("_cents"))
+    return g.select(
+        "Products", "Invoices", from_cents("_cents").alias("Revenue"),
+        mean_cents("_cents", "Invoices").alias("MeanInvoiceRevenue"),
+    )

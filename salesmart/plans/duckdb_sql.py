@@ -651,3 +651,33 @@ STREAMING_CUSTOMER_METRICS = "WITH " + FEED_BRONZE_CTE + """
 SELECT CustomerID, Country, count(DISTINCT InvoiceNo) AS Frequency, CAST(sum(cents) AS BIGINT) / 100.0 AS Monetary,
        count(*) AS Lines, max(InvoiceDate) AS LastPurchase
 FROM feed_bronze WHERE cents > 0 GROUP BY CustomerID, Country"""
+
+CANCELLATION_RATES = """
+WITH priced AS (
+  SELECT StockCode, InvoiceNo, Quantity,
+         CAST(round(CAST(abs(Quantity) AS DECIMAL(10,0)) * CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(27,17)) * 100, 0) AS BIGINT) AS cents,
+         starts_with(InvoiceNo, 'C') AND Quantity < 0 AS cancelled,
+         NOT starts_with(InvoiceNo, 'C') AND Quantity > 0 AS sold
+  FROM invoice_lines
+  WHERE StockCode IS NOT NULL AND UnitPrice IS NOT NULL AND NOT isnan(UnitPrice) AND UnitPrice > 0 AND Quantity IS NOT NULL
+),
+g AS (
+  SELECT StockCode,
+         CAST(coalesce(sum(Quantity) FILTER (WHERE sold), 0) AS BIGINT) AS UnitsSold,
+         CAST(coalesce(sum(cents) FILTER (WHERE sold), 0) AS BIGINT) AS sold_cents,
+         CAST(coalesce(sum(-Quantity) FILTER (WHERE cancelled), 0) AS BIGINT) AS UnitsCancelled,
+         CAST(coalesce(sum(cents) FILTER (WHERE cancelled), 0) AS BIGINT) AS cancel_cents,
+         count(*) FILTER (WHERE cancelled) AS CancelledLines
+  FROM priced GROUP BY StockCode
+)
+SELECT StockCode, UnitsSold, sold_cents / 100.0 AS ValueSold, UnitsCancelled, cancel_cents / 100.0 AS ValueCancelled,
+       CancelledLines,
+       CASE WHEN UnitsSold > 0 THEN ((2 * UnitsCancelled * 10000 + UnitsSold) // (2 * UnitsSold)) / 100.0 END AS CancelledPct
+FROM g WHERE UnitsSold > 0 OR UnitsCancelled > 0"""
+
+BASKET_SIZE_DISTRIBUTION = "WITH " + SILVER_CTE + """,
+inv AS (SELECT InvoiceNo, CustomerID, Country, count(DISTINCT StockCode) AS Products, CAST(sum(cents) AS BIGINT) AS cents
+        FROM silver GROUP BY InvoiceNo, CustomerID, Country)
+SELECT Products, count(*) AS Invoices, CAST(sum(cents) AS BIGINT) / 100.0 AS Revenue,
+       ((2 * CAST(sum(cents) AS BIGINT) + count(*)) // (2 * count(*))) / 100.0 AS MeanInvoiceRevenue
+FROM inv GROUP BY Products"""

@@ -400,3 +400,11 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.customer_spend_forecast(layers(spark, source_dir).silver)
+
+
+def cancellation_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.cancellation_rates(Inputs(prepare(spark), source_dir).invoice_lines)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.basket_size_distribution(layers(spark, source_dir).silver)
