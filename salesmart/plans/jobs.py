@@ -38,10 +38,12 @@ from salesmart.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 
-def layers(spark: SparkSession, source_dir: str, persist: bool = False) -> Layers:
+def layers(spark: SparkSession, source_dir: str, persist: bool = False, save: set[str] | None = None) -> Layers:
+    """The layers of one run; with ``persist`` the tables in ``save`` (all
+    by default) are written to a fresh folder and read back."""
     prepare(spark)
     store = TableStore(spark, work_dir(spark)) if persist else None
-    return Layers(Inputs(spark, source_dir), store)
+    return Layers(Inputs(spark, source_dir), store, save=save)
 
 
 # --- layer builds (write, then return the saved rows) -----------------------
@@ -49,7 +51,7 @@ def layers(spark: SparkSession, source_dir: str, persist: bool = False) -> Layer
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the raw export into the bronze table and log its profile."""
-    run = layers(spark, source_dir, persist=True)
+    run = layers(spark, source_dir, persist=True, save={"bronze"})
     bronze = run.bronze
     profile = cleaning.cleaning_profile(bronze).first()
     log.info("bronze profile: %s", profile.asDict() if profile else None)
@@ -58,32 +60,32 @@ def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save bronze, then enrich and deduplicate the saved bronze into silver."""
-    return layers(spark, source_dir, persist=True).silver.select(*SILVER_COLUMNS)
+    return layers(spark, source_dir, persist=True, save={"bronze", "silver"}).silver.select(*SILVER_COLUMNS)
 
 
 def build_gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save bronze and silver, log the validation counts, save the scored
     and segmented customer table."""
-    run = layers(spark, source_dir, persist=True)
+    run = layers(spark, source_dir, persist=True, save={"gold_customers"})
     invalid = customers.rfm_validation(run.customer_metrics).first()
     log.info("rfm validation: %s", invalid.asDict() if invalid else None)
     return run.gold_customers
 
 
 def build_gold_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir, persist=True).gold_products
+    return layers(spark, source_dir, persist=True, save={"gold_products"}).gold_products
 
 
 def build_gold_timeseries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir, persist=True).gold_timeseries
+    return layers(spark, source_dir, persist=True, save={"gold_timeseries"}).gold_timeseries
 
 
 def build_gold_geography(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir, persist=True).gold_geography
+    return layers(spark, source_dir, persist=True, save={"gold_geography"}).gold_geography
 
 
 def build_gold_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir, persist=True).gold_daily
+    return layers(spark, source_dir, persist=True, save={"gold_daily"}).gold_daily
 
 
 def run_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,11 +227,12 @@ def rfm_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products(layers(spark, source_dir).gold_products)
+    # The ranks of the product table are not shown, so the unranked rows do.
+    return reports.top_products(layers(spark, source_dir).product_measures)
 
 
 def top_product_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_product_labels(layers(spark, source_dir).gold_products)
+    return reports.top_product_labels(layers(spark, source_dir).product_measures)
 
 
 def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:

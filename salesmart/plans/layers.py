@@ -35,17 +35,25 @@ PARTITIONING = {
 class Layers:
     """Bronze, silver and gold for one input folder and one run."""
 
-    def __init__(self, inputs: Inputs, store: TableStore | None = None, created_at: datetime | None = None):
+    def __init__(
+        self,
+        inputs: Inputs,
+        store: TableStore | None = None,
+        created_at: datetime | None = None,
+        save: set[str] | None = None,
+    ):
         self.inputs = inputs
         self.store = store
         self.created_at = created_at or run_timestamp()
+        # Tables written when a store is given; all of them by default.
+        self.save = set(ALL_TABLES) if save is None else set(save)
 
     @property
     def spark(self):
         return self.inputs.spark
 
     def _save(self, df: DataFrame, name: str, merge_schema: bool = False) -> DataFrame:
-        if self.store is None:
+        if self.store is None or name not in self.save:
             return df
         return self.store.write(df, name, PARTITIONING.get(name, ()), merge_schema=merge_schema)
 
@@ -88,6 +96,11 @@ class Layers:
         )
         return self._save(df, "gold_customers")
 
+    @cached_property
+    def product_measures(self) -> DataFrame:
+        """Product rows of the product table without their ranks."""
+        return marts.product_performance(self.silver)
+
     @cached_property
     def gold_products(self) -> DataFrame:
         return self._save(marts.gold_products(self.silver, self.created_at), "gold_products")
