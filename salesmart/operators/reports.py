@@ -177,14 +177,15 @@ def executive_summary(customers: DataFrame) -> DataFrame:
 def segment_insights(customers: DataFrame) -> DataFrame:
     """Per segment: size, mean spend, frequency and recency, revenue and its
     share of all customer revenue, by revenue descending.  The overall total
-    is a scalar subquery, not a join."""
-    total = customers.agg(F.sum(to_cents("Monetary"))).scalar()
+    is summed over the segment rows (one per segment), not over customers
+    a second time."""
     g = customers.groupBy("CustomerSegment").agg(
         F.count(F.lit(1)).alias("CustomerCount"),
         F.sum(to_cents("Monetary")).alias("_cents"),
         F.sum("Frequency").alias("_freq"),
         F.sum("Recency").alias("_rec"),
     )
+    total = F.sum("_cents").over(Window.partitionBy())
     return g.select(
         "CustomerSegment",
         "CustomerCount",

@@ -84,7 +84,10 @@ class Layers:
 
     @cached_property
     def customer_metrics(self) -> DataFrame:
-        return customers.customer_metrics(self.silver)
+        """Measures per customer before validation, saved once: validation
+        counts, scoring and reports all read this one-row-per-customer
+        table instead of re-running the line pipeline."""
+        return customers.customer_metrics(self.silver).checkpoint(eager=True)
 
     @cached_property
     def gold_customers(self) -> DataFrame:
