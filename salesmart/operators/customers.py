@@ -9,7 +9,8 @@ Scores are global quintiles: customers are ordered by a measure (ties by
 CustomerID, then Country) and cut into five consecutive buckets whose sizes
 differ by at most one.  In the default orientation R = 6 - bucket of Recency
 ascending, while F and M are the bucket of Frequency and Monetary descending,
-so 1 is the best F and M score; ``high_is_best`` flips F and M too.
+so 1 is the best F and M score (the ``mixed`` orientation); ``high_is_best``
+flips F and M too, so 5 is best on all three.
 """
 
 from __future__ import annotations
@@ -43,10 +44,10 @@ SCORE_COLUMNS = ["R_Score", "F_Score", "M_Score", "RFM_Score", "CustomerSegment"
 
 GOLD_CUSTOMER_COLUMNS = METRIC_COLUMNS + SCORE_COLUMNS + ["created_at"]
 
-DIRECTIONS = ("reference", "high_is_best")
+DIRECTIONS = ("mixed", "high_is_best")
 
 
-def reference_date(silver: DataFrame) -> Column:
+def latest_invoice_time(silver: DataFrame) -> Column:
     """The latest invoice time of all silver, as a scalar subquery."""
     return silver.agg(F.max("InvoiceDate")).scalar()
 
@@ -66,7 +67,7 @@ def customer_metrics(silver: DataFrame, as_of: datetime | str | None = None) ->
         rows = rows.where(F.col("InvoiceDate") < cutoff)
         anchor = cutoff
     else:
-        anchor = reference_date(silver)
+        anchor = latest_invoice_time(silver)
     grouped = rows.groupBy(*CUSTOMER_KEY).agg(
         F.count_distinct("InvoiceNo").alias("Frequency"),
         F.sum(to_cents("TotalPrice")).alias("_cents"),
@@ -112,7 +113,7 @@ def _tie_break(prefix: list[Column]) -> list[Column]:
 
 def rfm_scores(
     customers: DataFrame,
-    direction: str = "reference",
+    direction: str = "mixed",
     group: list[str] | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
@@ -168,7 +169,7 @@ def gold_customers(
     silver: DataFrame,
     segment_codes: DataFrame,
     created_at: datetime | None = None,
-    direction: str = "reference",
+    direction: str = "mixed",
 ) -> DataFrame:
     """The customer table: measures, validation, scores and segments."""
     stamp = F.lit(created_at).cast("timestamp") if created_at is not None else F.current_timestamp()
