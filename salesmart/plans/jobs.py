@@ -147,7 +147,8 @@ def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         ("silver", run.silver),
         ("customers_before_validation", run.customer_metrics),
         ("customers", run.gold_customers),
-        ("products", run.gold_products),
+        # Ranks add columns, not rows: the unranked product rows count the same.
+        ("products", run.product_measures),
         ("days", run.gold_daily),
     ]
     counted = None
