@@ -55,6 +55,19 @@ class TableStore:
         df.createOrReplaceTempView(view or name)
         return df
 
+    def tables(self) -> list[str]:
+        """Names of the tables under the root."""
+        fs, root = self._hadoop_path("")
+        if not fs.exists(root):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL with every saved table registered under its name."""
+        for name in self.tables():
+            self.register(name)
+        return self.spark.sql(text)
+
     def widen(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` padded with the stored table's columns it lacks (as NULL of
         the stored type), stored columns first in their stored order."""
