@@ -4,8 +4,11 @@ The feed folder is read as a file stream under the fixed feed schema.  Each
 micro-batch is handled in ``foreachBatch`` and its output is written to its
 own epoch partition with a dynamic partition overwrite: if the job stops and
 restarts from its checkpoint, a replayed epoch rewrites exactly its own
-partition, so no row is lost or doubled.  A message id is dropped when an
-earlier epoch already stored it, however long ago.
+partition, so no row is lost or doubled.  Re-sent messages are dropped by
+the stream's own deduplication on msg_id, however long ago the first copy
+came: the seen ids live in the checkpointed state store, spread over its
+partitions by hash (use the RocksDB state store provider for large state),
+and a replayed epoch sees the state as it was before that epoch.
 
 Aggregates are kept as per-epoch deltas.  Sums and counts add up; a distinct
 count adds the (key, value) pairs not seen in earlier epochs, found with an
@@ -68,15 +71,9 @@ def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 
 
 def new_messages(batch: DataFrame, store: TableStore, epoch: int, name: str = "bronze_stream") -> DataFrame:
-    """Valid feed rows of this micro-batch whose message id no earlier
-    epoch stored, each once, saved to epoch partition ``epoch`` of ``name``;
-    returns the saved rows."""
-    fresh = cleaning.clean_lines(batch).dropDuplicates(["msg_id"]).select(*FEED_BRONZE_COLUMNS)
-    before = _earlier(store, name, epoch)
-    if before is not None:
-        fresh = fresh.join(before.select("msg_id"), "msg_id", "left_anti").select(*FEED_BRONZE_COLUMNS)
-    # Saved before writing: the plan reads the table it writes into.
-    fresh = fresh.checkpoint(eager=True)
+    """Valid feed rows of this micro-batch (messages new to the stream),
+    saved to epoch partition ``epoch`` of ``name``; returns the saved rows."""
+    fresh = cleaning.clean_lines(batch).select(*FEED_BRONZE_COLUMNS).checkpoint(eager=True)
     _write_epoch(fresh, store.path(name), epoch)
     return fresh
 
@@ -130,9 +127,10 @@ def process_batch(
     aggregates: list[RunningAggregate] = (),
     on_rows: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Handle one micro-batch: quarantine rejects, store new messages and
-    write each aggregate's delta, all under partition ``epoch``.  Running it
-    again for the same epoch rewrites the same partitions."""
+    """Handle one micro-batch of messages new to the stream: quarantine
+    rejects, store valid lines and write each aggregate's delta, all under
+    partition ``epoch``.  Running it again for the same epoch rewrites the
+    same partitions."""
     quarantine(batch, store, epoch)
     earlier = _earlier(store, "bronze_stream", epoch)
     fresh = new_messages(batch, store, epoch)
@@ -156,7 +154,7 @@ def run_feed_stream(
     maintaining the stored lines, the quarantine, the given aggregates and
     ``on_rows``; returns when no new file is left.  Run it again (after a
     stop, or when files arrived) to continue from the checkpoint."""
-    stream = read_feed_stream(spark, folder, pattern, files_per_batch)
+    stream = read_feed_stream(spark, folder, pattern, files_per_batch).dropDuplicates(["msg_id"])
     query = (
         stream.writeStream.foreachBatch(lambda batch, epoch: process_batch(batch, epoch, store, aggregates, on_rows))
         .option("checkpointLocation", checkpoint)
