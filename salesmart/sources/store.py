@@ -9,7 +9,6 @@ SQL reports can run over the saved tables with ``spark.sql``.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
