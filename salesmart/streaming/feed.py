@@ -11,9 +11,10 @@ partitions by hash (use the RocksDB state store provider for large state),
 and a replayed epoch sees the state as it was before that epoch.
 
 Aggregates are kept as per-epoch deltas.  Sums and counts add up; a distinct
-count adds the (key, value) pairs not seen in earlier epochs, found with an
-anti-join against the stored lines rather than with per-key sets in memory,
-so a hot key (a day or country with most lines) never sits in one task.
+count adds the (key, value) pairs not seen in earlier epochs: the batch's
+pairs are broadcast and the stored lines filtered against them map-side,
+rather than kept as per-key sets in memory, so a hot key (a day or country
+with most lines) never sits in one task and the stored lines never shuffle.
 The current result is the sum of the deltas by key.
 """
 
@@ -31,6 +32,9 @@ from salesmart.schema import BRONZE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA
 from salesmart.sources.store import TableStore
 
 EPOCH = "_epoch"
+
+# Largest number of a micro-batch's (key, value) pairs sent to every task.
+BROADCAST_PAIRS = 2_000_000
 FEED_BRONZE_COLUMNS = BRONZE_COLUMNS + FEED_COLUMNS
 
 
@@ -106,7 +110,13 @@ class RunningAggregate:
         for measure, col in self.distincts.items():
             pairs = rows.where(F.col(col).isNotNull()).select(*self.keys, col).distinct()
             if earlier_rows is not None:
+                pairs = pairs.checkpoint(eager=True)
+                # The batch's pairs are few next to the stored lines: broadcast
+                # them (size counted) and filter the stored lines map-side, so
+                # the stored table is scanned but never shuffled.
+                probe = F.broadcast(pairs) if pairs.count() <= BROADCAST_PAIRS else pairs
                 seen = self.rows(earlier_rows).select(*self.keys, col)
+                seen = seen.join(probe, _same(seen, probe, self.keys + [col]), "left_semi")
                 pairs = pairs.join(seen, _same(pairs, seen, self.keys + [col]), "left_anti")
             counted = pairs.groupBy(*self.keys).agg(F.count(F.lit(1)).alias(measure))
             out = out.join(counted, _same(out, counted, self.keys), "left").select(
