@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm import bpe, language, sharding
 from salesmart.llm import near_duplicates as duplicates
-from salesmart.llm import sharding
 from salesmart.llm.tables import table
 
 
@@ -26,3 +28,19 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return duplicates.near_duplicates(table(spark, folder, "documents"), 85)
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the lower-casing word tokenizer in
+    TOKENIZER_DIR and decoded again, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.encoded_digests(table(spark, folder, "documents"), path)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    profiles = language.learn_profiles(docs.where(~language.in_fold("doc_id", 3, 1)))
+    return language.identify(docs.select("doc_id", "text"), profiles).select(
+        "doc_id", language.in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score"
+    )
