@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, language, sharding
+from salesmart.llm import bpe, conversations, decontamination, language, quality, secrets, sharding, suffix_tree
 from salesmart.llm import near_duplicates as duplicates
+from salesmart.llm import personal_data as pii
 from salesmart.llm.tables import table
 
 
@@ -44,3 +45,57 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "text"), profiles).select(
         "doc_id", language.in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score"
     )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, learned from four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scores = suffix_tree.score_texts(docs, docs.where(~language.in_fold("doc_id", 5, 1)))
+    return scores.select(
+        "doc_id", language.in_fold("doc_id", 5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain ten-word passages of benchmark items."""
+    found = decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2("item_ids", 256).alias("items_sha256"), "contaminated")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents, with their positions."""
+    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    of = lambda *kinds: F.filter("secrets", lambda x: x["kind"].isin(*kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS[:3]),
+        F.sha2(joined(of(*secrets.KINDS[:3])), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and decisions of the quality rules for all documents."""
+    docs = table(spark, folder, "documents")
+    return quality.quality(docs, quality.learn_lines(docs, table(spark, folder, "labels"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents, with its positions."""
+    found = pii.find_personal_data(table(spark, folder, "documents"))
+    of = lambda *kinds: F.filter("spans", lambda x: x["kind"].isin(*kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in pii.KINDS[:4]),
+        F.sha2(joined(of(*pii.KINDS[:4])), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations that are no snapshot of a longer one, as training texts."""
+    return conversations.collapse_snapshots(table(spark, folder, "conversations"))
