@@ -68,15 +68,9 @@ def benchmark_windows(benchmark: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Find all occurrences of benchmark windows in whole texts.
-
-    Returns one row per document: doc_id, n_words, n_hit (words inside any
-    occurrence), n_items, item_ids (those with an occurrence, sorted as
-    strings and comma-joined) and contaminated.  An item of fewer than ten
-    words is one window; null and empty texts have no words and are never
-    contaminated.  Repeated rows come back with the same values.
-    """
+def occurrences(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Where windows of the benchmark stand: doc_id, text_id (a hash of the
+    text), item_id, start and end (in words, exclusive)."""
     docs = texts_only(docs).withColumn("text_id", F.xxhash64("text"))
     same = ["doc_id", "text_id"]
     windows = benchmark_windows(benchmark, docs)
@@ -92,7 +86,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 *same, "item_id", start.alias("start"), (start + F.size("window")).alias("end")
             )
         )
-    hits = checkpointed(reduce(DataFrame.union, found).distinct())
+    return checkpointed(reduce(DataFrame.union, found).distinct())
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Find all occurrences of benchmark windows in whole texts.
+
+    Returns one row per document: doc_id, n_words, n_hit (words inside any
+    occurrence), n_items, item_ids (those with an occurrence, sorted as
+    strings and comma-joined) and contaminated.  An item of fewer than ten
+    words is one window; null and empty texts have no words and are never
+    contaminated.  Repeated rows come back with the same values.
+    """
+    hits = occurrences(docs, benchmark)
+    docs = texts_only(docs).withColumn("text_id", F.xxhash64("text"))
+    same = ["doc_id", "text_id"]
     before = Window.partitionBy(*same).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     covered = (
         hits.groupBy(*same, "start").agg(F.max("end").alias("end"))
@@ -111,3 +119,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.coalesce(F.array_join("items", ","), F.lit("")).alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
     )
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any benchmark window, with all their columns."""
+    hit = occurrences(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).distinct()
+    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_text"))
+    return docs.join(hit, here, "left_anti")

@@ -60,8 +60,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names.append(set_id(shingles) if len(shingles) else None)
                 sketches.append(sketch_of(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(sketches, pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "sketch"],
+            [batch["doc_id"], batch["text_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(sketches, pa.binary())],
+            ["doc_id", "text_id", "n_shingles", "set_id", "sketch"],
         )
 
 
@@ -134,20 +134,15 @@ def _confirm(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Group documents whose five-word shingle sets have a Jaccard similarity
-    of at least ``percent`` / 100, over any chain of such links.
-
-    Returns one row per document: doc_id, n_shingles, component_id (the
-    smallest doc_id of the group) and kept (true where both are the same).
-    Texts without words, empty or null, are linked with nothing and kept.
-    Rows repeated as a whole come back as often as they came, each with the
-    same values.  Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """doc_id, text_id, n_shingles, root (names the group; null: no words) and
+    component_id of every row."""
     docs = texts_only(docs)
     spark = docs.sparkSession
     found = checkpointed(
-        docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id binary, sketch binary")
+        docs.withColumn("text_id", F.xxhash64("text")).mapInArrow(
+            _sketches, "doc_id long, text_id long, n_shingles long, set_id binary, sketch binary"
+        )
     )
     classes = checkpointed(
         found.where("n_shingles > 0")
@@ -185,11 +180,40 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     roots = component_roots(links)
     rooted = classes.join(roots, classes.set_id == roots.node).select("set_id", "first_id", "root")
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = rooted.join(least, "root").select("set_id", "component_id")
-    alone = classes.join(linked, "set_id", "left_anti").select("set_id", F.col("first_id").alias("component_id"))
-    of_class = linked.union(alone)
+    linked = rooted.join(least, "root").select("set_id", "root", "component_id")
+    alone = classes.join(linked, "set_id", "left_anti").select("set_id", F.col("set_id").alias("root"), F.col("first_id").alias("component_id"))
+    return found.join(linked.union(alone), "set_id", "left").select(
+        "doc_id", "text_id", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Group documents whose five-word shingle sets have a Jaccard similarity
+    of at least ``percent`` / 100, over any chain of such links.
+
+    Returns one row per document: doc_id, n_shingles, component_id (the
+    smallest doc_id of the group) and kept (true where both are the same).
+    Texts without words, empty or null, are linked with nothing and kept.
+    Rows repeated as a whole come back as often as they came, each with the
+    same values.  Other columns are ignored.
+    """
+    return _grouped(docs, percent).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def deduplicate(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Keep one document of each group, with all its columns: the one with the
+    smallest doc_id, a null id last.  Texts without words all stay, except
+    rows that repeat both id and text."""
+    rows = _grouped(docs, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id")).alias("x")
+    chosen = rows.where("root is not null").groupBy("root").agg(first).select("x.doc_id", "x.text_id")
+    chosen = chosen.union(rows.where("root is null").select("doc_id", "text_id").distinct())
+    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"))
     return (
-        found.join(of_class, "set_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        docs.withColumn("_text_id", F.xxhash64(F.col("text").cast("string")))
+        .join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_id") == F.col("_text")), "left_semi")
+        .dropDuplicates(["doc_id", "_text_id"])
+        .drop("_text_id")
     )
