@@ -98,7 +98,7 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     return {lang: np.array(g, np.uint64) for lang, g in out.items()}
 
 
-def _identify(profiles: dict[str, np.ndarray]):
+def _identify(profiles: dict[str, np.ndarray], names: tuple[str, str]):
     langs = sorted(profiles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,21 +124,23 @@ def _identify(profiles: dict[str, np.ndarray]):
                 scores.append(1 - float(apart[j]) / (PROFILE_SIZE * len(top)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(best, pa.string()), pa.array(scores, pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"],
+                [*batch.schema.names, *names],
             )
 
     return run
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """Add lang_pred and score to every row; these names must be free.
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its score to every row, under the given names;
+    columns that had these names are replaced.
 
-    score is 1 less the mean distance as a share of the largest one.  A text
-    that is null or has no letter is ``und`` with score 0; equal distances go
-    to the first language by name.  Without profiles all texts are ``und``.
+    The score is 1 less the mean distance as a share of the largest one.  A
+    text that is null or has no letter is ``und`` with score 0; equal distances
+    go to the first language by name.  Without profiles all texts are ``und``.
     """
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "lang_pred string, score double"])
-    return docs.mapInArrow(_identify(profiles), schema)
+    docs = docs.drop(*names)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), f"{names[0]} string, {names[1]} double"])
+    return docs.mapInArrow(_identify(profiles, names), schema)
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:

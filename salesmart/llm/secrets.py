@@ -89,16 +89,17 @@ def _is_secret(candidate: Column) -> Column:
     return F.when(~candidate.rlike("[0-9]") | allowed, False).otherwise(F.coalesce(entropy >= bound, F.lit(False)))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``secrets`` to every row: an array of (kind, start, end), ordered by
-    start and then by kind as in KINDS.
+def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
+    """Add a column with each text's secrets: an array of (kind, start, end),
+    ordered by start and then by kind as in KINDS.
 
     Ends are exclusive.  ``assign`` is a named credential with a value of six
     characters or more, ``access`` an access key id, ``hex`` a long hexadecimal
     string and ``entropy`` any other string of high entropy, which does not
-    overlap one of the others.  Null and empty texts have none.  The column's
-    name must be free; other columns are kept.
+    overlap one of the others.  Null and empty texts have none.  A column
+    that had the name is replaced; others are kept.
     """
+    docs = docs.drop(name)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     names = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "entropy": CANDIDATE}
     found = docs.select("*", F.struct(*(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in names.items())).alias("_found"))
@@ -117,14 +118,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     kind = lambda rank: F.element_at(F.array(*map(F.lit, KINDS)), rank + 1)
     return every.select(
         *docs.columns,
-        F.transform("_all", lambda x: F.struct(kind(x["rank"]).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias("secrets"),
+        F.transform("_all", lambda x: F.struct(kind(x["rank"]).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias(name),
     )
 
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in the text with a mark; all columns stay.
     Overlapping secrets share one mark."""
-    found = find_secrets(docs)
+    found = find_secrets(docs, "_secrets")
 
     def cut(s: Column, x: Column) -> Column:
         new = x["start"] >= s["at"]
@@ -132,10 +133,10 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(new, F.concat(s["out"], part, F.lit(mark))).otherwise(s["out"]).alias("out"))
 
     whole = F.aggregate(
-        "secrets",
+        "_secrets",
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         cut,
         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))),
     )
-    text = F.when(F.size("secrets") > 0, whole).otherwise(F.col("text"))
+    text = F.when(F.size("_secrets") > 0, whole).otherwise(F.col("text"))
     return found.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns))
