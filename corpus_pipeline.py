@@ -24,8 +24,8 @@ LEAST_LANGUAGE_SCORE = 0.25
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those that fit no learned language."""
     profiles = language.learn_profiles(docs)
-    found = language.identify(docs, profiles)
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = language.identify(docs, profiles, ("_lang", "_score"))
+    return found.where((F.col("_lang") != "und") & (F.col("_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,9 +21,16 @@ from pyspark.sql import functions as F
 # digits; an int quantity times this fits decimal(38,17) without losing scale.
 PRICE_DECIMAL = "decimal(27,17)"
 
-# Price type for sums of unit prices: twelve fraction digits leave room in
-# decimal(38,12) for sums over a trillion rows.
-PRICE_SUM_DECIMAL = "decimal(22,12)"
+# The same for prices of 10^10 and more, which as doubles have no more than
+# seven fraction digits.
+LARGE_PRICE_DECIMAL = "decimal(27,7)"
+
+# Price type for sums of unit prices: twelve digits on each side of the point
+# leave room in decimal(34,12) for sums over ten billion rows.
+PRICE_SUM_DECIMAL = "decimal(24,12)"
+
+# Totals multiplied for a ratio outgrow a bigint long before the totals do.
+WIDE = "decimal(38,0)"
 
 
 def _col(c) -> Column:
@@ -38,8 +45,10 @@ def int_div(a, b) -> Column:
 def line_total(quantity="Quantity", unit_price="UnitPrice") -> Column:
     """Quantity times unit price in exact decimal arithmetic, rounded half up
     to cents, as a double."""
-    exact = _col(quantity).cast("decimal(10,0)") * _col(unit_price).try_cast(PRICE_DECIMAL)
-    return F.round(exact, 2).cast("double")
+    units, price = _col(quantity).cast("decimal(10,0)"), _col(unit_price)
+    exact = [F.round(units * price.try_cast(d), 2).cast("double") for d in (PRICE_DECIMAL, LARGE_PRICE_DECIMAL)]
+    # beyond 10^20 a double has no cents left to round
+    return F.coalesce(*exact, F.when(~F.isnan(price), _col(quantity) * price))
 
 
 def to_cents(amount) -> Column:
@@ -55,8 +64,8 @@ def from_cents(cents) -> Column:
 def half_up_div(numerator, denominator) -> Column:
     """``numerator / denominator`` rounded half up (away from zero) to an
     integer.  Inputs are integral; NULL when the denominator is 0 or NULL."""
-    num = _col(numerator)
-    den = _col(denominator)
+    num = _col(numerator).cast(WIDE)
+    den = _col(denominator).cast(WIDE)
     return F.when(
         den > 0,
         F.signum(num).cast("long") * int_div(F.abs(num) * 2 + den, den * 2),
@@ -71,14 +80,14 @@ def mean_cents(sum_cents, count) -> Column:
 def mean_scaled(total, count, places: int) -> Column:
     """Mean of integer values rounded half up to ``places`` decimals."""
     scale = 10**places
-    return half_up_div(_col(total) * scale, count) / F.lit(float(scale))
+    return half_up_div(_col(total).cast(WIDE) * scale, count) / F.lit(float(scale))
 
 
 def share_pct(part_cents, whole_cents, places: int = 2) -> Column:
     """``100 * part / whole`` rounded half up to ``places`` decimals; NULL when
     the whole is 0."""
     scale = 10**places
-    return half_up_div(_col(part_cents) * (100 * scale), whole_cents) / F.lit(float(scale))
+    return half_up_div(_col(part_cents).cast(WIDE) * (100 * scale), whole_cents) / F.lit(float(scale))
 
 
 def price_units(unit_price="UnitPrice") -> Column:

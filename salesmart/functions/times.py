@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Pattern of the export's local times: one or two digits for month, day and
 # hour, four for the year, two for minutes.  Anything else yields NULL.
 INVOICE_TIME_FORMAT = "M/d/yyyy H:mm"
+# The parser alone would also accept more digits and a signed year.
+INVOICE_TIME_LAYOUT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 # English weekday names, Sunday first, as Spark numbers them (1..7).
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -20,7 +22,8 @@ def _col(c) -> Column:
 def parse_invoice_time(text="InvoiceDate", fmt: str = INVOICE_TIME_FORMAT) -> Column:
     """Parse the export's time text; unparseable text (seconds, other layouts,
     surrounding spaces, impossible dates) becomes NULL instead of failing."""
-    return F.try_to_timestamp(_col(text), F.lit(fmt))
+    parsed = F.try_to_timestamp(_col(text), F.lit(fmt))
+    return F.when(_col(text).rlike(INVOICE_TIME_LAYOUT), parsed) if fmt == INVOICE_TIME_FORMAT else parsed
 
 
 def weekday_name(day_of_week) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import from_cents, half_up_div, mean_cents, share_pct, to_cents
+from salesmart.functions.money import WIDE, from_cents, half_up_div, mean_cents, share_pct, to_cents
 from salesmart.functions.times import month_index, year_month_label
 
 
@@ -154,7 +154,7 @@ def monthly_revenue_growth(silver: DataFrame) -> DataFrame:
     prev_idx = F.lag("_idx").over(by_month)
     prev_cents = F.when(prev_idx == F.col("_idx") - 1, F.lag("_cents").over(by_month))
     g = g.withColumn("_prev", prev_cents)
-    growth = half_up_div((F.col("_cents") - F.col("_prev")) * 10000, F.col("_prev")) / F.lit(100.0)
+    growth = half_up_div((F.col("_cents") - F.col("_prev")).cast(WIDE) * 10000, F.col("_prev")) / F.lit(100.0)
     return g.select(
         "Year", "Month", from_cents("_cents").alias("Revenue"), from_cents("_prev").alias("PrevRevenue"),
         growth.alias("GrowthPct"),

@@ -9,7 +9,7 @@ to change and writes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import to_cents
@@ -24,15 +24,6 @@ PARTITIONS = ["Year", "Month"]
 CONTENT = [c for c in SILVER_COLUMNS if c != "created_at"]
 
 
-def same_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition: equal on every column, NULL equal to NULL."""
-    cond = None
-    for c in cols:
-        one = left[c].eqNullSafe(right[c])
-        cond = one if cond is None else cond & one
-    return cond
-
-
 def _semi(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi") -> DataFrame:
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
     cond = None
@@ -42,17 +33,27 @@ def _semi(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi
     return df.join(k, cond, how)
 
 
-def _write_partitions(store: TableStore, name: str, full: DataFrame, content: DataFrame, touched: DataFrame) -> None:
-    """Replace the ``touched`` partitions of table ``name`` with ``content``.
-    A touched partition left with no rows cannot be removed by a dynamic
-    overwrite, so then the whole table is rewritten from ``full``."""
+def _in_months(df: DataFrame, months: list) -> DataFrame:
+    """The rows of the given (Year, Month) partitions, by literals that reach
+    the scan as partition filters."""
+    cond = F.lit(False)
+    for m in months:
+        cond = cond | (F.col("Year").eqNullSafe(F.lit(m["Year"])) & F.col("Month").eqNullSafe(F.lit(m["Month"])))
+    return df.where(cond)
+
+
+def _write_partitions(store: TableStore, name: str, content: DataFrame, months: list) -> None:
+    """Replace the given partitions of table ``name`` with ``content``.  One
+    that is left without rows gets a file without rows; the others of the
+    table are not touched."""
     content = content.checkpoint(eager=True)
-    present = content.select(*PARTITIONS).distinct()
-    emptied = _semi(touched, present, PARTITIONS, "left_anti").limit(1).count()
-    if emptied:
-        store.write(full.checkpoint(eager=True), name, PARTITIONS)
-    elif content.limit(1).count():
+    present = {tuple(r) for r in content.select(*PARTITIONS).distinct().collect()}
+    if present:
         store.write(content, name, PARTITIONS, only_present_partitions=True)
+    for m in months:
+        if tuple(m) not in present:
+            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if m[c] is None else m[c]}" for c in PARTITIONS)
+            content.limit(0).drop(*PARTITIONS).write.mode("overwrite").parquet(f"{store.path(name)}/{folder}")
 
 
 def merge_into_silver(store: TableStore, incoming: DataFrame, name: str = "silver") -> DataFrame:
@@ -72,21 +73,18 @@ def merge_into_silver(store: TableStore, incoming: DataFrame, name: str = "silve
     winners = ranked.where("_rn = 1")
     # A new line that only repeats the stored one is not a change.
     changed = _semi(winners.where("_old = 0").drop("_rn", "_old"), stored.select(*CONTENT), CONTENT, "left_anti")
-    changed = changed.checkpoint(eager=True)
-    replaced = _semi(stored, changed, LINE_KEY).checkpoint(eager=True)
-    touched = changed.select(*PARTITIONS).unionByName(replaced.select(*PARTITIONS)).distinct()
-    dates = (
-        changed.select(F.to_date("InvoiceDate").alias("Date"))
-        .unionByName(replaced.select(F.to_date("InvoiceDate").alias("Date")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    if changed.limit(1).count() == 0:
-        return dates
-    keep = _semi(silver, changed, LINE_KEY, "left_anti")
-    full = keep.unionByName(changed)
-    content = _semi(full, touched, PARTITIONS)
-    _write_partitions(store, name, full, content, touched)
+    # A stop between two partitions can leave a stored line beside the one that
+    # replaced it, so every stored line that loses goes, whichever line wins.
+    losers = ranked.where("_rn > 1 and _old = 1")
+    affected = changed.select(*LINE_KEY).unionByName(losers.select(*LINE_KEY)).distinct().checkpoint(eager=True)
+    current = _semi(winners.drop("_rn", "_old"), affected, LINE_KEY).checkpoint(eager=True)
+    replaced = _semi(stored, affected, LINE_KEY).checkpoint(eager=True)
+    both = current.select("InvoiceDate", *PARTITIONS).unionByName(replaced.select("InvoiceDate", *PARTITIONS))
+    dates = both.select(F.to_date("InvoiceDate").alias("Date")).distinct().checkpoint(eager=True)
+    months = both.select(*PARTITIONS).distinct().collect()  # one row for each calendar month
+    if months:
+        keep = _semi(_in_months(silver, months), affected, LINE_KEY, "left_anti")
+        _write_partitions(store, name, keep.unionByName(current), months)
     return dates
 
 
@@ -95,13 +93,12 @@ def refresh_daily(store: TableStore, silver: DataFrame, changed_dates: DataFrame
     ``changed_dates``.
 
     Only those dates are re-aggregated, from the silver months that hold
-    them (partition pruning through a broadcast of at most a few hundred
-    month keys).  Moving averages are recomputed over the whole daily table,
+    them (at most a few hundred, named in the scan's partition filters).  Moving averages are recomputed over the whole daily table,
     which has one row per sales day, and only the months whose rows differ
     from the stored ones are rewritten."""
     old = store.read(name).select(*DAILY_COLUMNS).checkpoint(eager=True)
-    months = changed_dates.select(F.year("Date").alias("Year"), F.month("Date").alias("Month")).distinct()
-    lines = silver.join(F.broadcast(months), same_keys(silver, months, PARTITIONS), "left_semi")
+    months = changed_dates.select(F.year("Date").alias("Year"), F.month("Date").alias("Month")).distinct().collect()
+    lines = _in_months(silver, months)
     lines = _semi(lines.withColumn("Date", F.to_date("InvoiceDate")), changed_dates, ["Date"]).drop("Date")
     fresh = daily_metrics(lines)
     kept = _semi(old, changed_dates, ["Date"], "left_anti").withColumn("_cents", to_cents("DailyRevenue"))
@@ -111,10 +108,7 @@ def refresh_daily(store: TableStore, silver: DataFrame, changed_dates: DataFrame
     content_cols = [c for c in DAILY_COLUMNS if c != "created_at"]
     differs = _semi(new, old.select(*content_cols), content_cols, "left_anti")
     gone = _semi(old, new.select(*content_cols), content_cols, "left_anti")
-    touched = differs.select(*PARTITIONS).unionByName(gone.select(*PARTITIONS)).distinct().checkpoint(eager=True)
-    if touched.limit(1).count() == 0:
-        return
-    # Untouched months keep their rows, stamp included.
-    full = _semi(old, touched, PARTITIONS, "left_anti").unionByName(_semi(new, touched, PARTITIONS))
-    content = _semi(new, touched, PARTITIONS)
-    _write_partitions(store, name, full, content, touched)
+    months = differs.select(*PARTITIONS).unionByName(gone.select(*PARTITIONS)).distinct().collect()
+    if months:
+        # Untouched months keep their rows, stamp included.
+        _write_partitions(store, name, _in_months(new, months), months)

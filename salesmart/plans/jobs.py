@@ -146,7 +146,7 @@ def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         ("silver_before_dedup", run.enriched),
         ("silver", run.silver),
         ("customers_before_validation", run.customer_metrics),
-        ("customers", run.gold_customers),
+        ("customers", customers.valid_customers(run.customer_metrics)),
         # Ranks add columns, not rows: the unranked product rows count the same.
         ("products", run.product_measures),
         ("days", run.gold_daily),
@@ -201,7 +201,7 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.executive_summary(layers(spark, source_dir).gold_customers)
+    return reports.executive_summary(customers.valid_customers(layers(spark, source_dir).customer_metrics))
 
 
 def segment_insights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,7 +331,7 @@ def approx_distinct_customers_country_month(spark: SparkSession, source_dir: str
 
 
 def approx_rfm_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_rfm_cutoffs(layers(spark, source_dir).gold_customers)
+    return sketches.approx_rfm_cutoffs(customers.valid_customers(layers(spark, source_dir).customer_metrics))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,16 @@ from salesmart.sources.inputs import Inputs
 from salesmart.sources.store import TableStore
 from salesmart.streaming import feed
 
-FEED_PATTERN = "invoice_updates*.parquet"
+
+def feed_files(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    """The folder and file pattern of the feed, which is either one file or,
+    as Spark writes tables, a folder of part files."""
+    path = Inputs(spark, source_dir).path("invoice_updates")
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getFileStatus(found).isDirectory():
+        return path, "*.parquet"
+    return source_dir, "invoice_updates*.parquet"
 
 
 def _setup(spark: SparkSession):
@@ -28,13 +37,15 @@ def _setup(spark: SparkSession):
 
 def streaming_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     store, checkpoint = _setup(spark)
-    feed.run_feed_stream(spark, source_dir, store, checkpoint, pattern=FEED_PATTERN)
+    folder, pattern = feed_files(spark, source_dir)
+    feed.run_feed_stream(spark, folder, store, checkpoint, pattern=pattern)
     return store.read("bronze_stream").select(*feed.FEED_BRONZE_COLUMNS)
 
 
 def _aggregate(spark: SparkSession, source_dir: str, agg: feed.RunningAggregate) -> DataFrame:
     store, checkpoint = _setup(spark)
-    feed.run_feed_stream(spark, source_dir, store, checkpoint, [agg], pattern=FEED_PATTERN)
+    folder, pattern = feed_files(spark, source_dir)
+    feed.run_feed_stream(spark, folder, store, checkpoint, [agg], pattern=pattern)
     return agg.current(store.read(agg.name))
 
 
@@ -63,5 +74,6 @@ def streaming_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         lines = enrich.enrich_lines(rows.select(*BRONZE_COLUMNS), rules, run_timestamp())
         upsert.merge_into_silver(store, lines)
 
-    feed.run_feed_stream(spark, source_dir, store, checkpoint, on_rows=upsert_rows, pattern=FEED_PATTERN)
+    folder, pattern = feed_files(spark, source_dir)
+    feed.run_feed_stream(spark, folder, store, checkpoint, on_rows=upsert_rows, pattern=pattern)
     return store.read("silver").select(*SILVER_COLUMNS)

@@ -63,5 +63,6 @@ def work_dir(spark: SparkSession, name: str = "tables") -> str:
 
 
 def run_timestamp() -> datetime:
-    """The start time of a run, stamped on every table the run writes."""
-    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    """The start time of a run, stamped on every table the run writes.  It
+    carries its zone, so that the driver's local zone cannot shift it."""
+    return datetime.now(timezone.utc).replace(microsecond=0)

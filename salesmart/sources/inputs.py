@@ -41,10 +41,14 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet", **o
 
 
 def invoice_lines_from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
-    """A local pandas frame of export lines, columns taken by position."""
-    frame = frame.iloc[:, : len(INVOICE_SCHEMA.fields)].copy()
-    frame.columns = [f.name for f in INVOICE_SCHEMA.fields]
-    return spark.createDataFrame(frame, schema=INVOICE_SCHEMA)
+    """A local pandas frame of export lines, columns taken by position.
+    Missing values of any kind become NULL."""
+    kinds = {"string": str, "int": int, "double": float}
+    columns = [
+        [None if pd.isna(v) else kinds[field.dataType.simpleString()](v) for v in frame.iloc[:, i]]
+        for i, field in enumerate(INVOICE_SCHEMA.fields)
+    ]
+    return spark.createDataFrame(list(zip(*columns)), schema=INVOICE_SCHEMA)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
