@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.times import INVOICE_TIME_FORMAT, parse_invoice_time
-from salesmart.schema import BRONZE_COLUMNS, INVOICE_COLUMNS
+from salesmart.schema import INVOICE_COLUMNS
 
 
 def _quantity_ok() -> Column:
@@ -134,7 +134,3 @@ def customers_multiple_countries(bronze: DataFrame) -> DataFrame:
         .where(F.col("country_count") >= 2)
     )
     return countries.join(lines, "CustomerID").select("CustomerID", "country_count", "countries", "lines")
-
-
-def bronze_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BRONZE_COLUMNS)

@@ -28,9 +28,3 @@ def update_arrival_delays(feed: DataFrame) -> DataFrame:
         "batch_id", "rows", "messages", (F.col("rows") - F.col("messages")).alias("resent"), "bad_dates",
         "late_lines", (F.col("_max_delay") / F.lit(_MICROS_PER_HOUR)).alias("max_delay_hours"),
     )
-
-
-def first_of_each_message(feed: DataFrame) -> DataFrame:
-    """One row per msg_id.  A re-sent message repeats its whole row, so any
-    copy is the message."""
-    return feed.dropDuplicates(["msg_id"])

@@ -83,43 +83,6 @@ def ntile_from_rank(rank, count, buckets: int) -> Column:
     ).otherwise(m + F.call_function("div", r - 1 - big, small_q) + 1).cast("int")
 
 
-def add_ntile(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    buckets: int = 5,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """``df`` with ``name`` = the ``ntile(buckets)`` of each row in ``order``."""
-    numbered = global_row_number(df, order, "_rn", "_n", num_partitions)
-    return numbered.withColumn(name, ntile_from_rank("_rn", "_n", buckets)).drop("_rn", "_n")
-
-
-BROADCAST_ROWS = 2_000_000
-
-
-def add_dense_rank_desc(
-    df: DataFrame,
-    value: str,
-    name: str,
-    num_partitions: int | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """``df`` with ``name`` = dense rank of ``value``, highest first (NULL
-    last): equal values share a rank and ranks have no gaps.
-
-    The distinct values are numbered with :func:`global_row_number` and joined
-    back.  The value table is broadcast only when its counted size is below
-    ``broadcast_rows``; otherwise it is a shuffle join, where adaptive
-    execution splits a value shared by many rows over several tasks."""
-    values = df.select(value).distinct()
-    numbered = global_row_number(values, [F.col(value).desc_nulls_last()], name, "_n", num_partitions)
-    size = numbered.select("_n").limit(1).collect()
-    numbered = numbered.drop("_n").withColumn(name, F.col(name).cast("int"))
-    distinct_values = size[0][0] if size else 0
-    lookup = F.broadcast(numbered) if distinct_values <= broadcast_rows else numbered
-    joined = df.join(lookup, df[value].eqNullSafe(lookup[value]), "left")
-    return joined.select(*[df[c] for c in df.columns], lookup[name])
 
 
 def stacked_ntiles(
@@ -164,12 +127,11 @@ def add_dense_ranks_desc(
     df: DataFrame,
     values: dict[str, str],
     num_partitions: int | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """``df`` with a dense rank (highest first, NULL last, no gaps) for each
     ``{rank column: value column}``, all numbered in one distributed pass
-    over the stacked distinct values.  Each lookup is broadcast only when
-    the counted number of distinct values is below ``broadcast_rows``."""
+    over the stacked distinct values and joined back.  Adaptive execution
+    picks each join from the measured size of its rank table."""
     names = list(values)
     stacked = None
     for i, name in enumerate(names):
@@ -177,16 +139,13 @@ def add_dense_ranks_desc(
         stacked = one if stacked is None else stacked.unionByName(one)
     order = [F.col("_m"), F.col("_v").desc_nulls_last()]
     numbered = global_row_number(stacked, order, "_rn", None, num_partitions)
-    starts = numbered.groupBy("_m").agg(F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    sizes = {r["_m"]: r["_n"] for r in starts.collect()}
+    starts = numbered.groupBy("_m").agg(F.min("_rn").alias("_start"))
     ranked = numbered.join(F.broadcast(starts), "_m").select(
         "_m", "_v", (F.col("_rn") - F.col("_start") + 1).cast("int").alias("_rank")
     )
     out = df
     for i, name in enumerate(names):
         lookup = ranked.where(F.col("_m") == i).select(F.col("_v").alias(f"_v{i}"), F.col("_rank").alias(name))
-        if sizes.get(i, 0) <= broadcast_rows:
-            lookup = F.broadcast(lookup)
         cond = F.col(values[name]).cast("double").eqNullSafe(lookup[f"_v{i}"])
         out = out.join(lookup, cond, "left").drop(f"_v{i}")
     return out

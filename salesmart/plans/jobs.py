@@ -64,8 +64,8 @@ def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Save bronze and silver, log the validation counts, save the scored
-    and segmented customer table."""
+    """Log the validation counts and save the scored and segmented customer
+    table."""
     run = layers(spark, source_dir, persist=True, save={"gold_customers"})
     invalid = customers.rfm_validation(run.customer_metrics).first()
     log.info("rfm validation: %s", invalid.asDict() if invalid else None)
@@ -253,12 +253,13 @@ def recent_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue and rows of silver and each gold table, stacked."""
+    """Revenue and rows of silver and each gold table, stacked.  Scores and
+    ranks add columns only, so the unranked customer and product rows do."""
     run = layers(spark, source_dir)
     sources = [
         ("silver", run.silver, "TotalPrice"),
-        ("gold_customers", run.gold_customers, "Monetary"),
-        ("gold_products", run.gold_products, "TotalRevenue"),
+        ("gold_customers", customers.valid_customers(run.customer_metrics), "Monetary"),
+        ("gold_products", run.product_measures, "TotalRevenue"),
         ("gold_timeseries", run.gold_timeseries, "TotalRevenue"),
         ("gold_geography", run.gold_geography, "TotalRevenue"),
         ("gold_daily", run.gold_daily, "DailyRevenue"),

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from salesmart.operators import ranking
 from salesmart.plans import jobs
 from tests.helpers import data_dir
 
@@ -32,3 +33,12 @@ def test_silver_dedup_is_limited_before_the_shuffle_and_filters_are_pushed(spark
 def test_no_python_in_report_plans(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+@pytest.mark.parametrize("name", ["executive_summary", "approx_rfm_cutoffs", "layer_counts", "revenue_reconciliation"])
+def test_reports_without_scores_start_no_ranking(spark, monkeypatch, name):
+    def fail(*args, **kwargs):
+        raise AssertionError("a global ranking was started")
+
+    monkeypatch.setattr(ranking, "global_row_number", fail)
+    assert getattr(jobs, name)(spark, data_dir("sf0.001")).columns
