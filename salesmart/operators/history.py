@@ -117,49 +117,25 @@ def month_end_metrics(silver: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def merge_segment_snapshot(history: DataFrame | None, snapshot: DataFrame, month_end: date) -> DataFrame:
-    """Upsert one month end's segments into a validity history.
-
-    A customer whose open run (ending at the previous month end) has the
-    same segment extends it to ``month_end``; otherwise a new run starts.
-    Runs of customers absent at ``month_end`` stay closed.  Merging a month
-    end that is already in the history changes nothing."""
-    snap = snapshot.select(*KEY, "CustomerSegment").withColumns(
-        {"valid_from": F.lit(month_end), "valid_to": F.lit(month_end)}
+def open_runs(before: DataFrame | None, snapshot: DataFrame, month_end: date) -> DataFrame:
+    """The runs of one segment that are open at ``month_end``: CustomerID,
+    Country, CustomerSegment and valid_from.
+
+    ``before`` holds the open runs of the month end before.  A customer with
+    the same segment goes on with that run; any other begins one.  Nothing
+    else of the history is read, and the same input gives the same rows."""
+    cols = [*KEY, "CustomerSegment"]
+    now = snapshot.select(*cols)
+    if before is None:
+        return now.withColumn("valid_from", F.lit(month_end))
+    before = before.select(*cols, "valid_from")
+    return now.join(before, _same(now, before, cols), "left").select(
+        *[now[c] for c in cols], F.coalesce(before["valid_from"], F.lit(month_end)).alias("valid_from")
     )
-    if history is None:
-        return snap.withColumn("is_current", F.lit(True))
-    done = history.agg(F.max("valid_to")).scalar()
-    prev_end = month_end.replace(day=1) - timedelta(days=1)
-    open_runs = history.where(F.col("valid_to") == F.lit(prev_end))
-    same_run = _same(open_runs, snap, [*KEY, "CustomerSegment"])
-    extended = open_runs.join(snap, same_run, "left_semi")
-    kept = history.join(extended, _same(history, extended, [*KEY, "valid_from"]), "left_anti")
-    started = snap.join(open_runs, _same(snap, open_runs, [*KEY, "CustomerSegment"]), "left_anti")
-    merged = (
-        kept.select(*KEY, "CustomerSegment", "valid_from", "valid_to")
-        .unionByName(extended.select(*KEY, "CustomerSegment", "valid_from", F.lit(month_end).alias("valid_to")))
-        .unionByName(started.select(*KEY, "CustomerSegment", "valid_from", "valid_to"))
-        .withColumn("is_current", F.col("valid_to") == F.lit(month_end))
-    )
-    already = F.coalesce(done >= F.lit(month_end), F.lit(False))
-    # A month end already merged leaves the history as it was.
-    return history.where(already).unionByName(merged.where(~already))
-
-
-def history_from_snapshots(snapshots: DataFrame, last_end: date) -> DataFrame:
-    """Validity runs computed in one pass (runs of consecutive month ends
-    with one segment), equal to merging the month ends one by one."""
-    w = Window.partitionBy(*KEY).orderBy("snapshot")
-    idx = month_index(F.year("snapshot"), F.month("snapshot"))
-    s = snapshots.select(*KEY, "CustomerSegment", "snapshot", idx.alias("_i"))
-    prev_i = F.lag("_i").over(w)
-    prev_seg = F.lag("CustomerSegment").over(w)
-    starts = s.withColumn("_new", F.when((prev_i == F.col("_i") - 1) & (prev_seg == F.col("CustomerSegment")), 0).otherwise(1))
-    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    g = runs.groupBy(*KEY, "_run").agg(
-        F.first("CustomerSegment").alias("CustomerSegment"),
-        F.min("snapshot").alias("valid_from"),
-        F.max("snapshot").alias("valid_to"),
-    )
-    return g.select(*KEY, "CustomerSegment", "valid_from", "valid_to", (F.col("valid_to") == F.lit(last_end)).alias("is_current"))
+
+
+def validity_periods(runs: DataFrame, last: date) -> DataFrame:
+    """One row per run, from the open runs of every month end: it is valid to
+    the last month end at which it was open."""
+    ended = runs.groupBy(*KEY, "CustomerSegment", "valid_from").agg(F.max("month_end").alias("valid_to"))
+    return ended.withColumn("is_current", F.col("valid_to") == F.lit(last))

@@ -2,7 +2,7 @@
 tables, and returns its result as a DataFrame.
 
 Jobs that save tables (``ingest_bronze``, ``build_*``, ``run_all_layers``)
-write them to a fresh folder of the run (see :func:`salesmart.session.work_dir`)
+write them to the warehouse folder (see :func:`salesmart.session.work_dir`)
 and return the rows read back from it.  Report jobs compose the layers
 lazily, so each compiles into one plan from the raw scan.
 """
@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 
 def layers(spark: SparkSession, source_dir: str, persist: bool = False, save: set[str] | None = None) -> Layers:
     """The layers of one run; with ``persist`` the tables in ``save`` (all
-    by default) are written to a fresh folder and read back."""
+    by default) are written to the warehouse folder and read back."""
     prepare(spark)
     store = TableStore(spark, work_dir(spark)) if persist else None
     return Layers(Inputs(spark, source_dir), store, save=save)
@@ -371,12 +371,14 @@ def customer_segment_history(
         .select("CustomerID", "Country", "snapshot", "CustomerSegment")
         .checkpoint(eager=True)
     )
-    table = None
-    for month_end in history.month_ends(first, last):
-        merged = history.merge_segment_snapshot(table, snapshots.where(F.col("snapshot") == F.lit(month_end)), month_end)
-        # The merge reads the saved history; cut that lineage before replacing it.
-        table = store.write(merged.checkpoint(eager=True), "segment_history")
-    return table.select("CustomerID", "Country", "CustomerSegment", "valid_from", "valid_to", "is_current")
+    before, ends = None, history.month_ends(first, last)
+    for month_end in ends:
+        snapshot = snapshots.where(F.col("snapshot") == F.lit(month_end))
+        runs = history.open_runs(before, snapshot, month_end)
+        store.write_partition(runs, "segment_runs", "month_end", month_end)
+        before = store.read("segment_runs").where(F.col("month_end") == F.lit(month_end))
+    runs = store.read("segment_runs").where(F.col("month_end").between(F.lit(ends[0]), F.lit(ends[-1])))
+    return history.validity_periods(runs, ends[-1])
 
 
 # --- baskets and learning ---------------------------------------------------

@@ -1,12 +1,15 @@
 """Streaming jobs over a data folder's feed.
 
 Each job consumes the folder's ``invoice_updates`` files as a stream until
-no new file is left, with its checkpoint and tables in a fresh folder of the
-run, and returns the table it maintains.
+no new file is left, and returns the table it maintains.  With a warehouse
+folder configured, each job keeps its tables and checkpoint there for each
+data folder, and the next call goes on where the last one ended or stopped.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import enrich, upsert
@@ -29,21 +32,22 @@ def feed_files(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     return source_dir, "invoice_updates*.parquet"
 
 
-def _setup(spark: SparkSession):
+def _setup(spark: SparkSession, job: str, source_dir: str):
     prepare(spark)
-    root = work_dir(spark, "stream")
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = work_dir(spark, f"streams/{job}-{source}")
     return TableStore(spark, root), f"{root}/_checkpoint"
 
 
 def streaming_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    store, checkpoint = _setup(spark)
+    store, checkpoint = _setup(spark, "bronze", source_dir)
     folder, pattern = feed_files(spark, source_dir)
     feed.run_feed_stream(spark, folder, store, checkpoint, pattern=pattern)
     return store.read("bronze_stream").select(*feed.FEED_BRONZE_COLUMNS)
 
 
 def _aggregate(spark: SparkSession, source_dir: str, agg: feed.RunningAggregate) -> DataFrame:
-    store, checkpoint = _setup(spark)
+    store, checkpoint = _setup(spark, agg.name, source_dir)
     folder, pattern = feed_files(spark, source_dir)
     feed.run_feed_stream(spark, folder, store, checkpoint, [agg], pattern=pattern)
     return agg.current(store.read(agg.name))
@@ -64,9 +68,10 @@ def streaming_customer_metrics(spark: SparkSession, source_dir: str) -> DataFram
 def streaming_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver built from the export, then kept current by upserting each
     micro-batch of the feed."""
-    store, checkpoint = _setup(spark)
+    store, checkpoint = _setup(spark, "silver", source_dir)
     inputs = Inputs(spark, source_dir)
-    Layers(inputs, store).silver
+    if not store.exists("silver"):
+        Layers(inputs, store).silver
     rules = inputs.category_rules
 
     def upsert_rows(rows: DataFrame, epoch: int) -> None:

@@ -10,7 +10,6 @@ recomputed differently (sampled range bounds) and for table storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -52,14 +51,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str = "tables") -> str:
-    """A fresh folder for the tables of one run.
+def work_dir(spark: SparkSession, name: str = "") -> str:
+    """The folder for the tables of a run.
 
-    ``spark.salesmart.warehouse.dir`` wins when set; otherwise a new folder
-    under the shared checkpoint folder is used, so every run starts empty.
-    """
-    base = spark.conf.get(WAREHOUSE_CONF, None) or checkpoint_dir(spark)
-    return os.path.join(base.rstrip("/"), f"salesmart-{name}-{uuid.uuid4().hex[:12]}")
+    With ``spark.salesmart.warehouse.dir`` set it is that folder, or ``name``
+    in it, so that the next run finds the tables of this one.  Otherwise it is
+    a new folder under the shared checkpoint folder."""
+    base = spark.conf.get(WAREHOUSE_CONF, None)
+    if not base:
+        return f"{checkpoint_dir(spark).rstrip('/')}/salesmart-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/{name}".rstrip("/")
 
 
 def run_timestamp() -> datetime:

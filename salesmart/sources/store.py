@@ -1,10 +1,14 @@
 """Parquet tables under one root folder.
 
-A table is a folder of Parquet files, optionally partitioned.  Writes replace
-a table (or only the partitions present in the new rows) and can merge the old
-and new column sets: columns the new rows lack are kept and filled with NULL,
-new columns are added.  Each table is also registered as a temporary view, so
-SQL reports can run over the saved tables with ``spark.sql``.
+A table is a folder of numbered versions, each a folder of Parquet files,
+optionally partitioned.  Replacing a table writes a new version and then marks
+it complete; readers take the newest complete one.  A run that stops in
+between leaves the table as it was, and frames read earlier stay valid.  Old
+versions are never removed here.  Single partitions are replaced in place.
+
+A replacement can merge the old and new column sets: columns the new rows lack
+are kept and filled with NULL, new columns are added.  Tables are registered as
+temporary views, so SQL reports can run over them with ``spark.sql``.
 """
 
 from __future__ import annotations
@@ -15,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VERSION = "version-"
+#: Files that mark a version as complete, and as one whose files differ in columns.
+COMPLETE, MIXED = "_complete", "_mixed_columns"
+
 
 class TableStore:
     """Named Parquet tables under ``root``."""
@@ -23,18 +31,48 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _file(self, path: str):
+        """A path and its file system."""
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
+
+    def _has(self, path: str) -> bool:
+        system, found = self._file(path)
+        return bool(system.exists(found))
+
+    def _mark(self, path: str) -> None:
+        system, found = self._file(path)
+        system.create(found, True).close()
+
+    def _folders(self, path: str) -> list[str]:
+        system, found = self._file(path)
+        if not system.exists(found):
+            return []
+        return sorted(x.getPath().getName() for x in system.listStatus(found) if x.isDirectory())
 
-    def _hadoop_path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf), p
+    def _versions(self, name: str) -> list[str]:
+        return [x for x in self._folders(f"{self.root}/{name}") if x.startswith(VERSION)]
+
+    def _current(self, name: str) -> str | None:
+        for version in reversed(self._versions(name)):
+            path = f"{self.root}/{name}/{version}"
+            if self._has(f"{path}/{COMPLETE}"):
+                return path
+        return None
+
+    def _next(self, name: str) -> str:
+        last = max((int(x.removeprefix(VERSION)) for x in self._versions(name)), default=0)
+        return f"{self.root}/{name}/{VERSION}{last + 1:08d}"
+
+    def path(self, name: str) -> str:
+        """The folder with the files of the table's current version."""
+        current = self._current(name)
+        if current is None:
+            raise FileNotFoundError(f"no complete table {name} under {self.root}")
+        return current
 
     def exists(self, name: str) -> bool:
-        fs, p = self._hadoop_path(name)
-        return bool(fs.exists(p))
+        return self._current(name) is not None
 
     def schema(self, name: str) -> T.StructType | None:
         if not self.exists(name):
@@ -42,9 +80,10 @@ class TableStore:
         return self.read(name).schema
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows; files written with different column sets are read
-        under their merged schema."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+        """The table's rows.  Only where an append brought new columns are the
+        schemas of all files merged, which reads every footer."""
+        path = self.path(name)
+        df = self.spark.read.option("mergeSchema", self._has(f"{path}/{MIXED}")).parquet(path)
         if columns is not None:
             df = df.select(*columns)
         return df
@@ -56,10 +95,7 @@ class TableStore:
 
     def tables(self) -> list[str]:
         """Names of the tables under the root."""
-        fs, root = self._hadoop_path("")
-        if not fs.exists(root):
-            return []
-        return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+        return [x for x in self._folders(self.root) if self.exists(x)]
 
     def sql(self, text: str) -> DataFrame:
         """Run Spark SQL with every saved table registered under its name."""
@@ -97,24 +133,40 @@ class TableStore:
         ``partition_by`` lays the table out in folders per value.  The rows
         are rebalanced on those columns first: adaptive execution groups rows
         of one folder into few tasks and splits an oversized folder (a hot
-        month) over several tasks instead of one.  ``only_present_partitions`` replaces just the partitions that
-        occur in ``df`` and leaves the others.  The rows being written must not
-        be read lazily from the same table; materialise them first.
+        month) over several tasks instead of one.  ``only_present_partitions``
+        replaces just the partitions that occur in ``df``, in place, and leaves
+        the others; those rows must not be read lazily from the same table.
         """
         if merge_schema:
             df = self.widen(df, name)
         writer_df = df
         if partition_by:
             writer_df = df.hint("rebalance", *partition_by)
-        writer = writer_df.write.mode("overwrite")
+        current = self._current(name) if only_present_partitions else None
+        path = current or self._next(name)
+        writer = writer_df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if only_present_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
+        if current:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+        if not current:
+            self._mark(f"{path}/{COMPLETE}")
         stored = self.read(name)
         return stored.select(*[c for c in df.columns])
 
+    def write_partition(self, df: DataFrame, name: str, column: str, value: object) -> None:
+        """Replace the partition ``column`` = ``value`` with ``df``, which lacks
+        that column.  A missing table is begun with it."""
+        current = self._current(name)
+        path = current or self._next(name)
+        df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+        if not current:
+            self._mark(f"{path}/{COMPLETE}")
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to a table; new columns are merged on read."""
-        df.write.mode("append").parquet(self.path(name))
+        path = self.path(name)
+        if set(df.columns) != set(self.read(name).columns):
+            self._mark(f"{path}/{MIXED}")
+        df.write.mode("append").parquet(path)

@@ -2,7 +2,7 @@
 
 The feed folder is read as a file stream under the fixed feed schema.  Each
 micro-batch is handled in ``foreachBatch`` and its output is written to its
-own epoch partition with a dynamic partition overwrite: if the job stops and
+own epoch partition, replacing it: if the job stops and
 restarts from its checkpoint, a replayed epoch rewrites exactly its own
 partition, so no row is lost or doubled.  Re-sent messages are dropped by
 the stream's own deduplication on msg_id, however long ago the first copy
@@ -50,16 +50,6 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
     return stream.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    (
-        df.withColumn(EPOCH, F.lit(epoch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
-        .parquet(path)
-    )
-
-
 def _earlier(store: TableStore, name: str, epoch: int) -> DataFrame | None:
     if not store.exists(name):
         return None
@@ -78,13 +68,13 @@ def new_messages(batch: DataFrame, store: TableStore, epoch: int, name: str = "b
     """Valid feed rows of this micro-batch (messages new to the stream),
     saved to epoch partition ``epoch`` of ``name``; returns the saved rows."""
     fresh = cleaning.clean_lines(batch).select(*FEED_BRONZE_COLUMNS).checkpoint(eager=True)
-    _write_epoch(fresh, store.path(name), epoch)
+    store.write_partition(fresh, name, EPOCH, epoch)
     return fresh
 
 
 def quarantine(batch: DataFrame, store: TableStore, epoch: int, name: str = "quarantine_stream") -> None:
     """Rows of this micro-batch failing the bronze tests, with the reason."""
-    _write_epoch(cleaning.quarantine_lines(batch), store.path(name), epoch)
+    store.write_partition(cleaning.quarantine_lines(batch), name, EPOCH, epoch)
 
 
 @dataclass
@@ -141,11 +131,13 @@ def process_batch(
     rejects, store valid lines and write each aggregate's delta, all under
     partition ``epoch``.  Running it again for the same epoch rewrites the
     same partitions."""
+    batch = batch.persist()  # read twice, deduplication included
     quarantine(batch, store, epoch)
     earlier = _earlier(store, "bronze_stream", epoch)
     fresh = new_messages(batch, store, epoch)
+    batch.unpersist()
     for agg in aggregates:
-        _write_epoch(agg.delta(fresh, earlier), store.path(agg.name), epoch)
+        store.write_partition(agg.delta(fresh, earlier), agg.name, EPOCH, epoch)
     if on_rows is not None:
         on_rows(fresh, epoch)
 

@@ -1,5 +1,5 @@
-"""Segment history: merging month ends one at a time equals the one-pass
-validity runs, and re-merging a month end changes nothing."""
+"""Segment history: merging month ends one at a time gives the runs counted
+by hand, and a second run changes nothing."""
 
 from datetime import date
 
@@ -21,17 +21,20 @@ def test_month_end_metrics_equal_as_of_metrics(spark):
     assert a == b
 
 
-def test_merged_history_equals_batch_runs_and_is_idempotent(spark):
-    folder = data_dir("sf0.001")
-    merged = jobs.customer_segment_history(spark, folder)
+def test_history_equals_counted_runs_and_a_second_run_changes_nothing(spark):
+    folder, ends = data_dir("sf0.001"), history.month_ends(date(2022, 1, 31), date(2023, 12, 31))
     run = jobs.layers(spark, folder)
-    snaps = history.scored_snapshots(
-        history.month_end_metrics(run.silver, date(2022, 1, 31), date(2023, 12, 31)), run.inputs.segment_codes
-    ).checkpoint()
-    batch = history.history_from_snapshots(snaps, date(2023, 12, 31))
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, batch.collect()))
-    last = snaps.where(F.col("snapshot") == F.lit(date(2023, 12, 31)))
-    again = history.merge_segment_snapshot(merged, last, date(2023, 12, 31))
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
-    current = merged.where("is_current").count()
-    assert current == last.count()
+    snapshots = history.scored_snapshots(history.month_end_metrics(run.silver, ends[0], ends[-1]), run.inputs.segment_codes)
+    segments = {(r.CustomerID, r.Country, r.snapshot): r.CustomerSegment for r in snapshots.collect()}
+    expected = []
+    for who in {k[:2] for k in segments}:
+        runs = []
+        for end, before in zip(ends, [None, *ends]):
+            now = segments.get((*who, end))
+            if now and runs and runs[-1][0] == now and runs[-1][2] == before:
+                runs[-1][2] = end
+            elif now:
+                runs.append([now, end, end])
+        expected += [(*who, *r, r[2] == ends[-1]) for r in runs]
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.customer_segment_history(spark, folder).collect())) == sorted(expected)

@@ -1,9 +1,12 @@
-"""The table store: schema merging, partition replacement and SQL over
-saved tables."""
+"""The table store: schema merging, versions, partition replacement, SQL over
+saved tables, and tables and streams that last from one run to the next."""
+
+import pytest
 
 from pyspark.sql import functions as F
 
-from salesmart.plans import jobs
+from salesmart.plans import jobs, streams
+from salesmart.plans.layers import ALL_TABLES
 from salesmart.sources.store import TableStore
 from tests.helpers import data_dir
 
@@ -35,3 +38,57 @@ def test_sql_over_saved_tables(spark):
     by_api = run.gold_customers.groupBy("CustomerSegment").agg(F.count(F.lit(1)).alias("CustomerCount"))
     assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, by_api.collect()))
     assert set(run.store.tables()) >= {"bronze", "silver", "gold_customers", "gold_daily"}
+
+
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    assert not store.exists("x")
+    store.write(spark.range(3), "x")
+    held = store.read("x")
+    broken = spark.range(0, 100, 1, 4).selectExpr("IF(id = 99, raise_error('stopped'), id) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        store.write(broken, "x")
+    assert store.read("x").count() == 3
+    store.write(spark.range(5), "x")
+    assert (store.read("x").count(), held.count()) == (5, 3)
+
+
+def test_appended_columns_are_read_and_empty_partitions_keep_the_columns(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    store.write(spark.range(3), "x")
+    store.append(spark.range(2).selectExpr("id", "'new' AS more"), "x")
+    assert sorted(r.more or "" for r in store.read("x").collect()) == ["", "", "", "new", "new"]
+    store.write_partition(spark.range(0), "p", "day", 1)
+    assert store.read("p").columns == ["id", "day"] and store.read("p").count() == 0
+
+
+def test_a_second_run_replaces_all_tables(spark, tmp_path):
+    kept = spark.conf.get("spark.salesmart.warehouse.dir")
+    spark.conf.set("spark.salesmart.warehouse.dir", str(tmp_path))
+    try:
+        first = sorted(map(tuple, jobs.run_all_layers(spark, data_dir()).collect()))
+        store = TableStore(spark, str(tmp_path))
+        before = {t: store.read(t).drop("created_at").checkpoint() for t in ALL_TABLES}
+        assert sorted(map(tuple, jobs.run_all_layers(spark, data_dir()).collect())) == first
+        assert store.tables() == sorted(ALL_TABLES)
+        for name, rows in before.items():
+            now = store.read(name).drop("created_at")
+            assert now.exceptAll(rows).count() == rows.exceptAll(now).count() == 0
+    finally:
+        spark.conf.set("spark.salesmart.warehouse.dir", kept)
+
+
+def test_a_stream_goes_on_where_it_ended(spark, tmp_path):
+    feed = spark.read.parquet(f"{data_dir()}/invoice_updates.parquet")
+    for table in ("invoice_lines", "category_rules"):
+        spark.read.parquet(f"{data_dir()}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    target, middle = str(tmp_path / "invoice_updates.parquet"), feed.approxQuantile("batch_id", [0.5], 0)[0]
+    jobs_run = (streams.streaming_daily_revenue, streams.streaming_silver_upsert)
+    content = lambda df: sorted(map(str, df.drop("created_at").collect()))
+    feed.where(F.col("batch_id") <= middle).write.parquet(target)
+    half = [content(job(spark, str(tmp_path))) for job in jobs_run]
+    feed.where(F.col("batch_id") > middle).write.mode("append").parquet(target)
+    for job, before in zip(jobs_run, half):
+        whole = content(job(spark, str(tmp_path)))
+        assert whole == content(job(spark, data_dir())) != before
+        assert content(job(spark, str(tmp_path))) == whole
