@@ -7,7 +7,8 @@ neighbours in an order, which share the longest prefixes, become candidates.
 In a sparse region neighbours share two bytes, in a crowded one many more, so
 the depth adapts to the region without a fixed band size, and a group of any
 size is spread over tasks by range partitioning.  Candidates are confirmed on
-their full shingle sets, and links are joined into components.
+their full shingle sets, and links are joined into components.  Texts near a
+large group that found no link to it are then compared with its hubs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import component_roots
@@ -134,6 +135,49 @@ def _confirm(percent: int):
     return run
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    return (
+        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set")), "a")
+        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right_set")), "b")
+        .select("a", "b", "left_set", "right_set")
+        .mapInArrow(_confirm(percent), "a binary, b binary")
+    )
+
+
+def _hub_pairs(pairs: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of texts that are near a large group, though not linked with it,
+    and the group's hubs.
+
+    In a group of more texts than a search reaches, the partner of a text on
+    its edge may never be among the neighbours.  Such a text differs much from
+    the common original, so its partners are those that differ least, and
+    these have the most links of the group."""
+    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
+    ranked = ends.groupBy("node").count().join(roots, "node")
+    large = ranked.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > REACH).select("root")
+    order = Window.partitionBy("root").orderBy(F.desc("count"), "node")
+    hubs = ranked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= REACH).join(large, "root").select("root", F.col("node").alias("hub"))
+    both = pairs.union(pairs.select("b", "a")).toDF("text", "near")
+    own = roots.select(F.col("node").alias("text"), F.col("root").alias("own"))
+    near = both.join(roots.join(large, "root").withColumnRenamed("node", "near"), "near").select("text", "root").distinct()
+    near = near.join(own, "text", "left").where("own is null or own != root").select("text", "root")
+    found = near.join(hubs, "root").select(F.least("text", "hub").alias("a"), F.greatest("text", "hub").alias("b")).distinct()
+    return found.join(pairs, ["a", "b"], "left_anti")
+
+
+def _joined(roots: DataFrame, more: DataFrame) -> DataFrame:
+    """The roots (node, root) after further links between components."""
+    a = roots.select(F.col("node").alias("a"), F.col("root").alias("x"))
+    b = roots.select(F.col("node").alias("b"), F.col("root").alias("y"))
+    between = more.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))
+    merged = component_roots(between)
+    new = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return roots.join(new, "root", "left").select("node", F.coalesce("top", "root").alias("root")).union(
+        merged.join(roots, "node", "left_anti").select("node", "root")
+    )
+
+
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, text_id, n_shingles, root (names the group; null: no words) and
     component_id of every row."""
@@ -171,13 +215,10 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         _sets, "set_id binary, shingles binary"
     )
     sets = checkpointed(sets.dropDuplicates(["set_id"]))
-    links = (
-        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right_set")), "b")
-        .select("a", "b", "left_set", "right_set")
-        .mapInArrow(_confirm(percent), "a binary, b binary")
-    )
+    links = checkpointed(_linked(pairs, sets, percent))
     roots = component_roots(links)
+    more = _linked(_hub_pairs(pairs, links, roots), sets, percent)
+    roots = _joined(roots, more)
     rooted = classes.join(roots, classes.set_id == roots.node).select("set_id", "first_id", "root")
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = rooted.join(least, "root").select("set_id", "root", "component_id")
