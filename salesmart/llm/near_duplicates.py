@@ -158,7 +158,8 @@ def _hub_pairs(pairs: DataFrame, links: DataFrame, roots: DataFrame) -> DataFram
     large = ranked.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > REACH).select("root")
     order = Window.partitionBy("root").orderBy(F.desc("count"), "node")
     hubs = ranked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= REACH).join(large, "root").select("root", F.col("node").alias("hub"))
-    both = pairs.union(pairs.select("b", "a")).toDF("text", "near")
+    apart = pairs.join(links, ["a", "b"], "left_anti")
+    both = apart.union(apart.select("b", "a")).toDF("text", "near")
     own = roots.select(F.col("node").alias("text"), F.col("root").alias("own"))
     near = both.join(roots.join(large, "root").withColumnRenamed("node", "near"), "near").select("text", "root").distinct()
     near = near.join(own, "text", "left").where("own is null or own != root").select("text", "root")
