@@ -5,13 +5,16 @@ characters are spread evenly.  Long strings without spaces are candidates.  A
 window slides over each; the count of every character in it is updated by the
 one that enters and the one that leaves, and Shannon's entropy follows from the
 two changed counts.  A candidate whose highest entropy passes the bound of its
-character class is a secret, unless an allow-list pattern matches it.
+character class is a secret, unless an allow-list pattern matches it or it
+consists of words, which the frequencies of its letters tell.
 
 Everything is made of Spark's own functions.  Positions are in characters.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +25,28 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 #: For each character class: the pattern of the whole candidate and the least
-#: entropy in bits a character, of at most log2(WINDOW) = 4.32.
-CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F-]+$", 3.0), (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).*$", 3.5), (r"^(?=.*[0-9])[A-Za-z0-9+/_=-]+$", 3.7))
-#: Long strings that are no secrets: UUIDs, dates, words joined by dashes, file paths.
+#: entropy in bits a character, of at most log2(WINDOW) = 4.32.  Of random
+#: strings of one window, at most one in a hundred has less.
+CLASSES = (
+    (r"^[0-9]+$", 2.5),
+    (r"^[0-9a-fA-F-]+$", 2.9),
+    (r"^([a-z+/_=-]+|[A-Z+/_=-]+)$", 3.2),
+    (r"^([a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$", 3.4),
+    (r"^[A-Za-z0-9+/_=-]+$", 3.5),
+)
+#: Long strings that are no secrets: UUIDs, dates and times, digits counted up, examples.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}.*$",
-    r"^[A-Za-z]+([-_/=+][A-Za-z]*|[-_/=+][0-9]{1,4})*$",
+    r"^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]*$",
+    r"^[0-9]*(0123456789|1234567890)[0-9]*$",
     r"(?i)^.*example.*$",
 )
+#: What words joined by dashes and file paths do not have: a number that is
+#: long, comes first or touches a letter.
+NOT_JOINED = r"^[0-9]|[0-9]{5}|[A-Za-z][0-9]|[0-9][A-Za-z]"
+#: Percentages of the letters a to z in English prose.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.15, 2.0, 0.07)
 
 
 def _placed(text: Column, found: Column, pattern: str) -> Column:
@@ -79,14 +95,21 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, slide, lambda s: s["best"])
 
 
+def _has_words(candidate: Column) -> Column:
+    """Whether the letters are more likely in words than in a random string."""
+    weights = F.array(*(F.lit(log2(26 * p / 100)) for p in LETTERS))
+    letters = F.split(F.regexp_replace(F.lower(candidate), "[^a-z]", ""), "")
+    return F.aggregate(letters, F.lit(0.0), lambda s, c: s + F.coalesce(F.get(weights, F.ascii(c) - 97), F.lit(0.0))) >= 0
+
+
 def _is_secret(candidate: Column) -> Column:
     entropy, bound = highest_entropy(candidate), F.lit(None).cast("double")
     for pattern, least in reversed(CLASSES):
         bound = F.when(candidate.rlike(pattern), least).otherwise(bound)
-    allowed = F.lit(False)
+    allowed = ~candidate.rlike(NOT_JOINED) & _has_words(candidate)
     for pattern in ALLOWED:
         allowed = allowed | candidate.rlike(pattern)
-    return F.when(~candidate.rlike("[0-9]") | allowed, False).otherwise(F.coalesce(entropy >= bound, F.lit(False)))
+    return F.when(allowed, False).otherwise(F.coalesce(entropy >= bound, F.lit(False)))
 
 
 def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
