@@ -1,10 +1,11 @@
 """Personal data, and the words around it that give it away.
 
 Patterns find addresses and numbers.  Each one's value is a protected entity.
-Other words can reveal it too: for every word near an entity, the corpus shows
-in how many texts the two stand together and in how many the word stands at
-all.  Their pointwise mutual information, as a share of the most that the entity
-allows, measures the disclosure; a word over the threshold is marked as well.
+Other words can reveal it too: for every word of a text with an entity, the
+corpus shows in how many texts the two stand together and in how many the word
+stands at all.  Their pointwise mutual information, as a share of the most that
+the entity allows, measures the disclosure.  A word over the threshold is marked
+wherever it stands, in texts without the entity as well.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from salesmart.llm.tables import checkpointed, texts_only
 from salesmart.llm.words import byte_groups, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Words on each side of an entity whose disclosure is estimated.
-NEAR_WORDS = 8
 #: Texts in which a word and an entity must stand together.
 LEAST_TEXTS = 3
 #: Share of the highest mutual information from which a word is marked.
 DISCLOSURE = 0.9
+#: Bits of a filter for hashes.  It only spares rows that a join would drop.
+FILTER_BITS = 24
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -74,93 +75,112 @@ def _hashes(values: list[str]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(word_hashes(d, o)[0] for _, d, o in byte_groups(column))])
 
 
-def _near(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """Words close to each entity that are not part of one."""
-    out = []
-    names = _hashes([text[a:b] for _, a, b in found]).view(np.int64).tolist()
+def _words_apart(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of each word, with (0, 0) for one that touches an entity."""
     taken = sorted((a, b) for _, a, b in found)
-    for name, (_, start, end) in zip(names, found):
-        # words are read from a stretch of text that surely holds enough of them
-        left = max(0, start - 40 * NEAR_WORDS)
-        while left and not text[left - 1].isspace():
-            left -= 1
-        before = [m.span() for m in _WORD.finditer(text, left, start)][-NEAR_WORDS:]
-        after = []
-        for m in _WORD.finditer(text, end):
-            after.append(m.span())
-            if len(after) == NEAR_WORDS:
-                break
-        spans = [(a, b) for a, b in before + after if not any(x < b and a < y for x, y in taken)]
-        for word, (a, b) in zip(_hashes([text[a:b] for a, b in spans]).view(np.int64).tolist(), spans):
-            out.append({"entity": name, "word": word, "start": a, "end": b})
+    out, k, last = [], 0, 0
+    for m in _WORD.finditer(text):
+        start, end = m.span()
+        while k < len(taken) and taken[k][0] < end:
+            last = max(last, taken[k][1])
+            k += 1
+        out.append((0, 0) if last > start else (start, end))
     return out
 
 
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
-_NEAR = "array<struct<entity:long,word:long,start:int,end:int>>"
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entities of each text, and its other words if it has any entity."""
     spans = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("entity", pa.int64()), ("word", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
-        all_spans, all_near = [], []
+        all_spans, names, others = [], [], []
         for text in batch["text"]:
             text = text.as_py() or ""
             found = entities(text)
             all_spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-            all_near.append(_near(text, found) if found else [])
+            names.append(np.unique(_hashes([text[a:b] for _, a, b in found])).view(np.int64))
+            apart = np.array([b > 0 for _, b in _words_apart(text, found)], bool) if found else np.zeros(0, bool)
+            others.append(np.unique(_text_words(text)[apart]).view(np.int64) if found else names[-1])
+        hashes = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_id"], pa.array(all_spans, spans), pa.array(all_near, near)], ["doc_id", "text_id", "found", "near"]
+            [batch["doc_id"], batch["text_id"], pa.array(all_spans, spans), pa.array(names, hashes), pa.array(others, hashes)],
+            ["doc_id", "text_id", "found", "entities", "words"],
         )
 
 
-def _count_texts(wanted) -> object:
-    """In how many texts each wanted word stands, added up over each batch."""
+def _text_words(text: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(word_hashes(d, o)[0] for _, d, o in byte_groups(pa.array([text], pa.string())))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_wanted = wanted.value
-        for batch in batches:
-            held = []
-            for _, data, offsets in byte_groups(batch["text"]):
-                words, at = word_hashes(data, offsets)
-                place = np.searchsorted(words_wanted, words)
-                place[place == len(words_wanted)] = 0
-                hit = words_wanted[place] == words
-                of = np.repeat(np.arange(len(at) - 1), np.diff(at))[hit]
-                held.append(np.unique(of * len(words_wanted) + place[hit]) % len(words_wanted))
-            k, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, int), np.zeros(0, int))
-            yield pa.RecordBatch.from_arrays([pa.array(words_wanted[k].view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
-    return run
+def _filter_of(hashes: DataFrame, name: str):
+    """A broadcast table of bits in which those of all hashes are set."""
+    place = F.shiftrightunsigned(name, 64 - FILTER_BITS) + 1
+    rows = hashes.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    out = np.zeros((2**FILTER_BITS // 32768, 4096), np.uint8)
+    for r in rows:
+        out[r.k - 1] = np.frombuffer(r.bits, np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(out.ravel())
 
 
-#: Words whose texts are counted in one pass over the corpus.
-BLOCK_WORDS = 2_000_000
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word stands, added up over each batch."""
+    for batch in batches:
+        held = [np.zeros(0, np.uint64)]
+        for _, data, offsets in byte_groups(batch["text"]):
+            words, at = word_hashes(data, offsets)
+            held += [np.unique(words[a:b]) for a, b in zip(at[:-1], at[1:])]
+        k, n = np.unique(np.concatenate(held), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
 
 def disclosing_words(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """(entity, word) pairs whose disclosure reaches the threshold.  Copies of
-    a text count once for a pair, and each for the word, so that copying alone
-    discloses nothing."""
-    near = found.select("text_id", F.explode("near").alias("x")).select("text_id", "x.entity", "x.word").distinct()
-    total = found.count()
-    pairs = checkpointed(near.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_TEXTS))
-    entity = near.select("text_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = checkpointed(pairs.select("word").distinct())
-    parts = words.count() // BLOCK_WORDS + 1
-    counts = None
-    for k in range(parts):
-        block = words.where(F.pmod(F.xxhash64("word"), F.lit(parts)) == k).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
-        if len(block):
-            wanted = docs.sparkSession.sparkContext.broadcast(np.sort(block))
-            part = docs.select("text").mapInArrow(_count_texts(wanted), "word long, n long").groupBy("word").agg(F.sum("n").alias("n_word"))
-            counts = part if counts is None else counts.union(part)
-    if counts is None:
-        return pairs.select("entity", "word")
-    most = F.log(F.lit(float(max(total, 2))) / F.col("n_entity"))
-    shared = F.log(F.col("together") * F.lit(float(total)) / F.col("n_entity") / F.col("n_word"))
-    return pairs.join(entity, "entity").join(counts, "word").where((most > 0) & (shared >= DISCLOSURE * most)).select("entity", "word")
+    """The words whose disclosure of any entity reaches the threshold.  Copies
+    of a text count once for a pair, and each for the word."""
+    total = float(max(found.count(), 2))
+    texts = found.where("size(entities) > 0").select("text_id", "entities", "words").dropDuplicates(["text_id"])
+    named = texts.select("text_id", F.explode("entities").alias("entity"))
+    often = named.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_TEXTS)
+    named = checkpointed(named.join(often, "entity"))
+    counts = docs.select("text").mapInArrow(_count_texts, "word long, n long")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n_word")).where(F.col("n_word") >= LEAST_TEXTS)
+    words = texts.join(named.select("text_id").distinct(), "text_id", "left_semi").select("text_id", F.explode("words").alias("word"))
+    most = F.log(F.lit(total) / F.col("n_entity"))
+    shared = lambda together: F.log(together * F.lit(total) / F.col("n_entity") / F.col("n_word"))
+    # a pair stands together in no more texts than the entity has
+    pairs = words.join(counts, "word").join(named, "text_id").where((most > 0) & (shared(F.col("n_entity")) >= DISCLOSURE * most))
+    together = pairs.groupBy("entity", "word", "n_entity", "n_word").agg(F.count("*").alias("together"))
+    return together.where((F.col("together") >= LEAST_TEXTS) & (shared(F.col("together")) >= DISCLOSURE * most)).select("word").distinct()
+
+
+def _places(wanted):
+    """Where words that pass the filter stand, outside entities."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[list[int]] = [[], [], [], []]
+            for first, data, offsets in byte_groups(batch["text"]):
+                words, at = word_hashes(data, offsets)
+                hits = np.flatnonzero(_passes(wanted.value, words))
+                of = np.searchsorted(at, hits, "right") - 1
+                for i in np.unique(of).tolist():
+                    text = batch["text"][first + i].as_py()
+                    spans = _words_apart(text, entities(text))
+                    for hit in hits[of == i].tolist():
+                        start, end = spans[hit - at[i]]
+                        if end:
+                            for column, value in zip(out, (batch["text_id"][first + i].as_py(), int(words[hit : hit + 1].view(np.int64)[0]), start, end)):
+                                column.append(value)
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], ["text_id", "word", "start", "end"])
+
+    return run
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -171,20 +191,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     exclusive; one row per input row.  Null and empty texts have none.
     """
     docs = texts_only(docs).withColumn("text_id", F.xxhash64("text"))
-    found = checkpointed(docs.mapInArrow(_find, f"doc_id long, text_id long, found {_SPANS}, near {_NEAR}"))
-    disclosing = disclosing_words(found, docs)
+    found = checkpointed(docs.mapInArrow(_find, f"doc_id long, text_id long, found {_SPANS}, entities array<long>, words array<long>"))
+    disclosing = checkpointed(disclosing_words(found, docs))
     terms = (
-        found.where("size(near) > 0").select("text_id", "near").dropDuplicates(["text_id"])
-        .select("text_id", F.explode("near").alias("x")).select("text_id", "x.*")
-        .join(disclosing, ["entity", "word"])
+        docs.select("text_id", "text").mapInArrow(_places(_filter_of(disclosing, "word")), "text_id long, word long, start int, end int")
+        .join(disclosing, "word")
         .groupBy("text_id")
         .agg(F.collect_set(F.struct(F.lit(4).alias("kind"), "start", "end")).cast(_SPANS).alias("terms"))
     )
     spans = F.array_sort(F.concat("found", F.coalesce("terms", F.array().cast(_SPANS))))
     kind = lambda x: F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1)
-    with_any = found.where("size(near) > 0").join(terms, "text_id", "left").select("doc_id", "text_id", spans.alias("s"))
-    rest = found.where("size(near) = 0").select("doc_id", "text_id", F.array_sort("found").alias("s"))
-    return with_any.union(rest).select(
+    return found.select("doc_id", "text_id", "found").join(terms, "text_id", "left").select("doc_id", "text_id", spans.alias("s")).select(
         "doc_id", "text_id",
         F.transform("s", lambda x: F.struct(kind(x).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias("spans"),
     )
