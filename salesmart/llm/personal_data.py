@@ -129,26 +129,39 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word stands, added up over each batch."""
-    for batch in batches:
-        held = [np.zeros(0, np.uint64)]
-        for _, data, offsets in byte_groups(batch["text"]):
-            words, at = word_hashes(data, offsets)
-            held += [np.unique(words[a:b]) for a, b in zip(at[:-1], at[1:])]
-        k, n = np.unique(np.concatenate(held), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
+def _count_texts(copied, of_copied: bool):
+    """In how many texts each word stands.  Texts that can have copies are left
+    out, or else are the only ones and give one row each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(_passes(copied.value, batch["text_id"].to_numpy()) == of_copied))
+            held = [np.zeros(0, np.uint64)]
+            for _, data, offsets in byte_groups(batch["text"]):
+                words, at = word_hashes(data, offsets)
+                held += [np.unique(words[a:b]) for a, b in zip(at[:-1], at[1:])]
+            if of_copied:
+                yield pa.RecordBatch.from_arrays([batch["text_id"], pa.array([w.view(np.int64) for w in held[1:]], pa.list_(pa.int64()))], ["text_id", "words"])
+            else:
+                k, n = np.unique(np.concatenate(held), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
+
+    return run
 
 
 def disclosing_words(found: DataFrame, docs: DataFrame) -> DataFrame:
     """The words whose disclosure of any entity reaches the threshold.  Copies
-    of a text count once for a pair, and each for the word."""
-    total = float(max(found.count(), 2))
+    of a text count once everywhere, so copying changes nothing."""
+    copies = checkpointed(found.groupBy("text_id").count())
+    total = float(max(copies.count(), 2))
     texts = found.where("size(entities) > 0").select("text_id", "entities", "words").dropDuplicates(["text_id"])
     named = texts.select("text_id", F.explode("entities").alias("entity"))
     often = named.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_TEXTS)
     named = checkpointed(named.join(often, "entity"))
-    counts = docs.select("text").mapInArrow(_count_texts, "word long, n long")
+    copied = _filter_of(copies.where("count > 1"), "text_id")
+    single = docs.select("text_id", "text").mapInArrow(_count_texts(copied, False), "word long, n long")
+    once = docs.select("text_id", "text").mapInArrow(_count_texts(copied, True), "text_id long, words array<long>").dropDuplicates(["text_id"])
+    counts = single.union(once.select(F.explode("words").alias("word"), F.lit(1).cast("long").alias("n")))
     counts = counts.groupBy("word").agg(F.sum("n").alias("n_word")).where(F.col("n_word") >= LEAST_TEXTS)
     words = texts.join(named.select("text_id").distinct(), "text_id", "left_semi").select("text_id", F.explode("words").alias("word"))
     most = F.log(F.lit(total) / F.col("n_entity"))
