@@ -1,10 +1,9 @@
 """Keyed upserts into saved, partitioned tables.
 
 Parquet has no in-place update, so an upsert rewrites only the partitions
-that change: the new content of those partitions is computed, saved to the
-checkpoint folder (the plan reads the very files it replaces), and written
-with dynamic partition overwrite.  A rerun with the same input finds nothing
-to change and writes nothing.
+that change: their new content is written beside the old one, then each
+partition is switched to it.  A rerun with the same input finds nothing to
+change and writes nothing.
 """
 
 from __future__ import annotations
@@ -42,20 +41,6 @@ def _in_months(df: DataFrame, months: list) -> DataFrame:
     return df.where(cond)
 
 
-def _write_partitions(store: TableStore, name: str, content: DataFrame, months: list) -> None:
-    """Replace the given partitions of table ``name`` with ``content``.  One
-    that is left without rows gets a file without rows; the others of the
-    table are not touched."""
-    content = content.checkpoint(eager=True)
-    present = {tuple(r) for r in content.select(*PARTITIONS).distinct().collect()}
-    if present:
-        store.write(content, name, PARTITIONS, only_present_partitions=True)
-    for m in months:
-        if tuple(m) not in present:
-            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if m[c] is None else m[c]}" for c in PARTITIONS)
-            content.limit(0).drop(*PARTITIONS).write.mode("overwrite").parquet(f"{store.path(name)}/{folder}")
-
-
 def merge_into_silver(store: TableStore, incoming: DataFrame, name: str = "silver") -> DataFrame:
     """Upsert enriched lines into the saved silver table by (InvoiceNo,
     StockCode, CustomerID), keeping per key the line that wins the
@@ -84,7 +69,7 @@ def merge_into_silver(store: TableStore, incoming: DataFrame, name: str = "silve
     months = both.select(*PARTITIONS).distinct().collect()  # one row for each calendar month
     if months:
         keep = _semi(_in_months(silver, months), affected, LINE_KEY, "left_anti")
-        _write_partitions(store, name, keep.unionByName(current), months)
+        store.replace_partitions(keep.unionByName(current), name, [m.asDict() for m in months])
     return dates
 
 
@@ -111,4 +96,4 @@ def refresh_daily(store: TableStore, silver: DataFrame, changed_dates: DataFrame
     months = differs.select(*PARTITIONS).unionByName(gone.select(*PARTITIONS)).distinct().collect()
     if months:
         # Untouched months keep their rows, stamp included.
-        _write_partitions(store, name, _in_months(new, months), months)
+        store.replace_partitions(_in_months(new, months), name, [m.asDict() for m in months])

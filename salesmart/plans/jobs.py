@@ -2,8 +2,8 @@
 tables, and returns its result as a DataFrame.
 
 Jobs that save tables (``ingest_bronze``, ``build_*``, ``run_all_layers``)
-write them to the warehouse folder (see :func:`salesmart.session.work_dir`)
-and return the rows read back from it.  Report jobs compose the layers
+write them to the current database of Spark's catalog, replacing the tables of
+the run before, and return the rows read back from there.  Report jobs compose the layers
 lazily, so each compiles into one plan from the raw scan.
 """
 
@@ -31,7 +31,7 @@ from salesmart.operators import (
 )
 from salesmart.plans.layers import ALL_TABLES, Layers
 from salesmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
-from salesmart.session import prepare, work_dir
+from salesmart.session import prepare
 from salesmart.sources.inputs import Inputs
 from salesmart.sources.store import TableStore
 
@@ -40,9 +40,9 @@ log = logging.getLogger(__name__)
 
 def layers(spark: SparkSession, source_dir: str, persist: bool = False, save: set[str] | None = None) -> Layers:
     """The layers of one run; with ``persist`` the tables in ``save`` (all
-    by default) are written to the warehouse folder and read back."""
+    by default) are saved in the catalog and read back."""
     prepare(spark)
-    store = TableStore(spark, work_dir(spark)) if persist else None
+    store = TableStore(spark) if persist else None
     return Layers(Inputs(spark, source_dir), store, save=save)
 
 
@@ -108,7 +108,7 @@ def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the lines bronze rejects, with their reason, to a quarantine
     table beside bronze, and return them."""
     prepare(spark)
-    store = TableStore(spark, work_dir(spark))
+    store = TableStore(spark)
     inputs = Inputs(spark, source_dir)
     raw = inputs.invoice_lines
     store.write(cleaning.clean_lines(raw), "bronze")
@@ -364,7 +364,7 @@ def customer_segment_history(
     """Segment validity periods over month ends, merged one month end at a
     time into a saved history table."""
     run = layers(spark, source_dir)
-    store = TableStore(spark, work_dir(spark))
+    store = TableStore(spark)
     metrics = history.month_end_metrics(run.silver, first, last)
     snapshots = (
         history.scored_snapshots(metrics, run.inputs.segment_codes)

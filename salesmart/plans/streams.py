@@ -1,9 +1,10 @@
 """Streaming jobs over a data folder's feed.
 
 Each job consumes the folder's ``invoice_updates`` files as a stream until
-no new file is left, and returns the table it maintains.  With a warehouse
-folder configured, each job keeps its tables and checkpoint there for each
-data folder, and the next call goes on where the last one ended or stopped.
+no new file is left, and returns the table it maintains.  Each job has a
+database of its own for each data folder.  Its checkpoint lies in the folder
+of one of its tables, so the next call goes on where the last one ended or
+stopped for as long as the catalog keeps the tables, and never without them.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from salesmart.operators import enrich, upsert
 from salesmart.plans.layers import Layers
 from salesmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
-from salesmart.session import prepare, run_timestamp, work_dir
+from salesmart.session import prepare, run_timestamp
 from salesmart.sources.inputs import Inputs
 from salesmart.sources.store import TableStore
 from salesmart.streaming import feed
@@ -35,8 +37,9 @@ def feed_files(spark: SparkSession, source_dir: str) -> tuple[str, str]:
 def _setup(spark: SparkSession, job: str, source_dir: str):
     prepare(spark)
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = work_dir(spark, f"streams/{job}-{source}")
-    return TableStore(spark, root), f"{root}/_checkpoint"
+    store = TableStore(spark, f"stream_{job}_{source}")
+    store.create("progress", T.StructType([T.StructField("epoch", T.LongType())]))
+    return store, f"{store.location('progress')}/_checkpoint"
 
 
 def streaming_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,19 +5,16 @@ it: timestamps without a zone (invoice times are local wall-clock times, so the
 session time zone is pinned to UTC, which makes Spark's session-local
 timestamps behave as zone-free values), and a reliable checkpoint folder that
 every executor can reach, used to cut lineage where a result must not be
-recomputed differently (sampled range bounds) and for table storage.
+recomputed differently (sampled range bounds).
 """
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "spark.salesmart.warehouse.dir"
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the operators depend on and make sure a checkpoint
@@ -51,18 +48,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str = "") -> str:
-    """The folder for the tables of a run.
-
-    With ``spark.salesmart.warehouse.dir`` set it is that folder, or ``name``
-    in it, so that the next run finds the tables of this one.  Otherwise it is
-    a new folder under the shared checkpoint folder."""
-    base = spark.conf.get(WAREHOUSE_CONF, None)
-    if not base:
-        return f"{checkpoint_dir(spark).rstrip('/')}/salesmart-{uuid.uuid4().hex[:12]}"
-    return f"{base.rstrip('/')}/{name}".rstrip("/")
-
-
 def run_timestamp() -> datetime:
     """The start time of a run, stamped on every table the run writes.  It
     carries its zone, so that the driver's local zone cannot shift it."""

@@ -1,5 +1,6 @@
 import os
 import time
+import uuid
 
 import pytest
 
@@ -18,11 +19,19 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    session.conf.set("spark.salesmart.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def store(spark):
+    """An empty database of its own."""
+    from salesmart.sources.store import TableStore
+
+    return TableStore(spark, f"test_{uuid.uuid4().hex}")

@@ -16,7 +16,6 @@ from salesmart.plans.layers import Layers
 from salesmart.schema import LINE_KEY, SILVER_COLUMNS
 from salesmart.session import run_timestamp
 from salesmart.sources.inputs import Inputs, invoice_lines_from_pandas
-from salesmart.sources.store import TableStore
 from tests.helpers import data_dir
 
 
@@ -64,8 +63,8 @@ def test_stream_reads_a_feed_stored_as_a_folder(spark, tmp_path):
     assert streams.streaming_bronze_ingest(spark, str(tmp_path)).count() == streams.streaming_bronze_ingest(spark, data_dir()).count() > 0
 
 
-def test_merge_removes_what_a_stopped_merge_left(spark, tmp_path):
-    inputs, store = Inputs(spark, data_dir()), TableStore(spark, str(tmp_path / "tables"))
+def test_merge_removes_what_a_stopped_merge_left(spark, store):
+    inputs = Inputs(spark, data_dir())
     Layers(inputs, store).silver
     before = store.read("silver").select(*SILVER_COLUMNS).checkpoint()
     fresh = incremental.enriched_feed(inputs.invoice_updates, inputs.category_rules, run_timestamp()).checkpoint()
@@ -75,7 +74,7 @@ def test_merge_removes_what_a_stopped_merge_left(spark, tmp_path):
     now = store.read("silver").select(*SILVER_COLUMNS)
     lost = before.join(now, [before[c].eqNullSafe(now[c]) for c in SILVER_COLUMNS if c != "created_at"], "left_anti").checkpoint()
     assert lost.count() > 0
-    lost.write.mode("append").partitionBy("Year", "Month").parquet(store.path("silver"))
+    store.append(lost, "silver")
     upsert.merge_into_silver(store, fresh)
     after = store.read("silver")
     assert after.count() == after.select(*LINE_KEY).distinct().count() == right

@@ -1,4 +1,4 @@
-"""The table store: schema merging, versions, partition replacement, SQL over
+"""The table store: schema merging, stopped writes, partition replacement, SQL over
 saved tables, and tables and streams that last from one run to the next."""
 
 import pytest
@@ -7,25 +7,37 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import jobs, streams
 from salesmart.plans.layers import ALL_TABLES
-from salesmart.sources.store import TableStore
 from tests.helpers import data_dir
 
 
-def test_merge_schema_keeps_old_and_new_columns(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "t"))
+def test_merge_schema_keeps_old_and_new_columns(spark, store):
     store.write(spark.createDataFrame([(1, "a")], "id int, old string"), "x", merge_schema=True)
     stored = store.write(spark.createDataFrame([(2, 2.5)], "id int, new double"), "x", merge_schema=True)
     assert stored.columns == ["id", "old", "new"]
     assert [tuple(r) for r in stored.collect()] == [(2, None, 2.5)]
 
 
-def test_dynamic_overwrite_replaces_only_present_partitions(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "t"))
-    rows = [(2023, m, float(m)) for m in (1, 2, 3)]
-    store.write(spark.createDataFrame(rows, "Year int, Month int, v double"), "p", ["Year", "Month"])
-    store.write(spark.createDataFrame([(2023, 2, 20.0)], "Year int, Month int, v double"), "p", ["Year", "Month"], only_present_partitions=True)
-    got = sorted((r.Month, r.v) for r in store.read("p").collect())
-    assert got == [(1, 1.0), (2, 20.0), (3, 3.0)]
+def test_only_the_named_partitions_are_replaced(spark, store):
+    rows = [(2023, m, float(m)) for m in (1, 2, 3)] + [(None, None, 0.5)]
+    schema = "Year int, Month int, v double"
+    store.write(spark.createDataFrame(rows, schema), "p", ["Year", "Month"])
+    files = {r[0] for r in store.read("p").where("Month = 1").select(F.input_file_name()).collect()}
+    changed = [{"Year": 2023, "Month": 2}, {"Year": 2023, "Month": 3}, {"Year": None, "Month": None}]
+    # the new rows may come from the table itself; nothing is left of March
+    new = store.read("p").where("Month = 2 or Month is null").withColumn("v", F.col("v") * 10)
+    store.replace_partitions(new, "p", changed)
+    assert sorted((r.Month or 0, r.v) for r in store.read("p").collect()) == [(0, 5.0), (1, 1.0), (2, 20.0)]
+    assert {r[0] for r in store.read("p").where("Month = 1").select(F.input_file_name()).collect()} == files
+    store.replace_partitions(new.where("false"), "p", changed)
+    assert [(r.Month, r.v) for r in store.read("p").collect()] == [(1, 1.0)]
+
+
+def test_a_replacement_stopped_between_drop_and_rename_is_finished(spark, store):
+    store.write(spark.range(3), "x")
+    spark.sql(f"ALTER TABLE {store.full_name('x')} RENAME TO {store.full_name('x__next')}")
+    assert store.read("x").count() == 3
+    store.write(spark.range(4), "x")
+    assert store.read("x").count() == 4 and store.tables() == ["x"]
 
 
 def test_sql_over_saved_tables(spark):
@@ -40,8 +52,7 @@ def test_sql_over_saved_tables(spark):
     assert set(run.store.tables()) >= {"bronze", "silver", "gold_customers", "gold_daily"}
 
 
-def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "t"))
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, store):
     assert not store.exists("x")
     store.write(spark.range(3), "x")
     held = store.read("x")
@@ -53,8 +64,7 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert (store.read("x").count(), held.count()) == (5, 3)
 
 
-def test_appended_columns_are_read_and_empty_partitions_keep_the_columns(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "t"))
+def test_appended_columns_are_read_and_empty_partitions_keep_the_columns(spark, store):
     store.write(spark.range(3), "x")
     store.append(spark.range(2).selectExpr("id", "'new' AS more"), "x")
     assert sorted(r.more or "" for r in store.read("x").collect()) == ["", "", "", "new", "new"]
@@ -62,12 +72,10 @@ def test_appended_columns_are_read_and_empty_partitions_keep_the_columns(spark,
     assert store.read("p").columns == ["id", "day"] and store.read("p").count() == 0
 
 
-def test_a_second_run_replaces_all_tables(spark, tmp_path):
-    kept = spark.conf.get("spark.salesmart.warehouse.dir")
-    spark.conf.set("spark.salesmart.warehouse.dir", str(tmp_path))
+def test_a_second_run_replaces_all_tables(spark, store):
+    spark.catalog.setCurrentDatabase(store.database)
     try:
         first = sorted(map(tuple, jobs.run_all_layers(spark, data_dir()).collect()))
-        store = TableStore(spark, str(tmp_path))
         before = {t: store.read(t).drop("created_at").checkpoint() for t in ALL_TABLES}
         assert sorted(map(tuple, jobs.run_all_layers(spark, data_dir()).collect())) == first
         assert store.tables() == sorted(ALL_TABLES)
@@ -75,7 +83,7 @@ def test_a_second_run_replaces_all_tables(spark, tmp_path):
             now = store.read(name).drop("created_at")
             assert now.exceptAll(rows).count() == rows.exceptAll(now).count() == 0
     finally:
-        spark.conf.set("spark.salesmart.warehouse.dir", kept)
+        spark.catalog.setCurrentDatabase("default")
 
 
 def test_a_stream_goes_on_where_it_ended(spark, tmp_path):
