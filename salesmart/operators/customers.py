@@ -52,13 +52,14 @@ def latest_invoice_time(silver: DataFrame) -> Column:
     return silver.agg(F.max("InvoiceDate")).scalar()
 
 
-def customer_metrics(silver: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
+def customer_metrics(silver: DataFrame, as_of: datetime | str | None = None, latest: Column | None = None) -> DataFrame:
     """RFM and six more measures per customer.
 
     Without ``as_of`` recency counts calendar days from the customer's last
     purchase to the latest time of all silver.  With ``as_of`` only lines
     before that moment count (NULL times excluded) and recency runs to the
-    date of ``as_of``.  Money is summed in cents; means are exact and rounded
+    date of ``as_of``.  ``latest`` gives the latest time of all silver where
+    ``silver`` is only a part of it.  Money is summed in cents; means are exact and rounded
     half up to cents.
     """
     rows = silver.where(F.col("CustomerID").isNotNull() & (F.col("TotalPrice") > 0))
@@ -67,7 +68,7 @@ def customer_metrics(silver: DataFrame, as_of: datetime | str | None = None) ->
         rows = rows.where(F.col("InvoiceDate") < cutoff)
         anchor = cutoff
     else:
-        anchor = latest_invoice_time(silver)
+        anchor = latest if latest is not None else latest_invoice_time(silver)
     grouped = rows.groupBy(*CUSTOMER_KEY).agg(
         F.count_distinct("InvoiceNo").alias("Frequency"),
         F.sum(to_cents("TotalPrice")).alias("_cents"),

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import to_cents
 from salesmart.operators.enrich import keep_latest_order
-from salesmart.operators.marts import DAILY_COLUMNS, daily_metrics, moving_averages
 from salesmart.schema import LINE_KEY, SILVER_COLUMNS
 from salesmart.sources.store import TableStore
 
@@ -22,8 +20,14 @@ PARTITIONS = ["Year", "Month"]
 # Columns that carry a line's content; created_at only records when it was written.
 CONTENT = [c for c in SILVER_COLUMNS if c != "created_at"]
 
+# What the gold tables group lines by: enough to find their rows that a change reaches.
+CHANGE_COLUMNS = ["InvoiceDate", "Year", "Month", "StockCode", "Description", "ProductCategory", "CustomerID", "Country"]
+CHANGES = "silver_changes"
 
-def _semi(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi") -> DataFrame:
+
+def matching(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``cols`` occur in ``keys``, NULL equal to
+    NULL; with ``left_anti`` the others."""
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
     cond = None
     for c in cols:
@@ -32,7 +36,7 @@ def _semi(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi
     return df.join(k, cond, how)
 
 
-def _in_months(df: DataFrame, months: list) -> DataFrame:
+def in_months(df: DataFrame, months: list) -> DataFrame:
     """The rows of the given (Year, Month) partitions, by literals that reach
     the scan as partition filters."""
     cond = F.lit(False)
@@ -41,59 +45,44 @@ def _in_months(df: DataFrame, months: list) -> DataFrame:
     return df.where(cond)
 
 
-def merge_into_silver(store: TableStore, incoming: DataFrame, name: str = "silver") -> DataFrame:
+def start_changes(store: TableStore) -> None:
+    """Begin an empty list of changed silver lines."""
+    schema = store.read("silver").select(*CHANGE_COLUMNS).schema
+    store.write(store.spark.createDataFrame([], schema), CHANGES)
+
+
+def merge_into_silver(store: TableStore, incoming: DataFrame, name: str = "silver") -> None:
     """Upsert enriched lines into the saved silver table by (InvoiceNo,
     StockCode, CustomerID), keeping per key the line that wins the
     keep-latest order.  An incoming line identical to the stored one leaves
-    it untouched.  Returns the calendar dates whose lines changed (old and
-    new dates, NULL included), saved so they outlive the rewrite."""
+    it untouched.
+
+    Changed lines, as they were and as they are, are added to the table
+    ``silver_changes`` before silver changes, so that tables built on silver
+    can be brought up to date later, also after a stop in between."""
     silver = store.read(name).select(*SILVER_COLUMNS)
     w = Window.partitionBy(*LINE_KEY).orderBy(*keep_latest_order())
     fresh = incoming.select(*SILVER_COLUMNS).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    stored = _semi(silver, fresh, LINE_KEY)
+    stored = matching(silver, fresh, LINE_KEY)
     contenders = stored.withColumn("_old", F.lit(1)).unionByName(fresh.withColumn("_old", F.lit(0)))
     ranked = contenders.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy(*keep_latest_order(), F.col("_old").desc()))
     )
     winners = ranked.where("_rn = 1")
     # A new line that only repeats the stored one is not a change.
-    changed = _semi(winners.where("_old = 0").drop("_rn", "_old"), stored.select(*CONTENT), CONTENT, "left_anti")
+    changed = matching(winners.where("_old = 0").drop("_rn", "_old"), stored.select(*CONTENT), CONTENT, "left_anti")
     # A stop between two partitions can leave a stored line beside the one that
     # replaced it, so every stored line that loses goes, whichever line wins.
     losers = ranked.where("_rn > 1 and _old = 1")
     affected = changed.select(*LINE_KEY).unionByName(losers.select(*LINE_KEY)).distinct().checkpoint(eager=True)
-    current = _semi(winners.drop("_rn", "_old"), affected, LINE_KEY).checkpoint(eager=True)
-    replaced = _semi(stored, affected, LINE_KEY).checkpoint(eager=True)
-    both = current.select("InvoiceDate", *PARTITIONS).unionByName(replaced.select("InvoiceDate", *PARTITIONS))
-    dates = both.select(F.to_date("InvoiceDate").alias("Date")).distinct().checkpoint(eager=True)
+    current = matching(winners.drop("_rn", "_old"), affected, LINE_KEY).checkpoint(eager=True)
+    replaced = matching(stored, affected, LINE_KEY).checkpoint(eager=True)
+    both = current.select(*CHANGE_COLUMNS).unionByName(replaced.select(*CHANGE_COLUMNS)).distinct()
     months = both.select(*PARTITIONS).distinct().collect()  # one row for each calendar month
-    if months:
-        keep = _semi(_in_months(silver, months), affected, LINE_KEY, "left_anti")
-        store.replace_partitions(keep.unionByName(current), name, [m.asDict() for m in months])
-    return dates
-
-
-def refresh_daily(store: TableStore, silver: DataFrame, changed_dates: DataFrame, created_at, name: str = "gold_daily") -> None:
-    """Bring the saved daily table up to date after silver changed on
-    ``changed_dates``.
-
-    Only those dates are re-aggregated, from the silver months that hold
-    them (at most a few hundred, named in the scan's partition filters).  Moving averages are recomputed over the whole daily table,
-    which has one row per sales day, and only the months whose rows differ
-    from the stored ones are rewritten."""
-    old = store.read(name).select(*DAILY_COLUMNS).checkpoint(eager=True)
-    months = changed_dates.select(F.year("Date").alias("Year"), F.month("Date").alias("Month")).distinct().collect()
-    lines = _in_months(silver, months)
-    lines = _semi(lines.withColumn("Date", F.to_date("InvoiceDate")), changed_dates, ["Date"]).drop("Date")
-    fresh = daily_metrics(lines)
-    kept = _semi(old, changed_dates, ["Date"], "left_anti").withColumn("_cents", to_cents("DailyRevenue"))
-    days = kept.select(*fresh.columns).unionByName(fresh)
-    stamp = F.lit(created_at).cast("timestamp")
-    new = moving_averages(days).withColumn("created_at", stamp).select(*DAILY_COLUMNS)
-    content_cols = [c for c in DAILY_COLUMNS if c != "created_at"]
-    differs = _semi(new, old.select(*content_cols), content_cols, "left_anti")
-    gone = _semi(old, new.select(*content_cols), content_cols, "left_anti")
-    months = differs.select(*PARTITIONS).unionByName(gone.select(*PARTITIONS)).distinct().collect()
-    if months:
-        # Untouched months keep their rows, stamp included.
-        store.replace_partitions(_in_months(new, months), name, [m.asDict() for m in months])
+    if not months:
+        return
+    if not store.exists(CHANGES):
+        start_changes(store)
+    store.append(both, CHANGES)
+    keep = matching(in_months(silver, months), affected, LINE_KEY, "left_anti")
+    store.replace_partitions(keep.unionByName(current), name, [m.asDict() for m in months])

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleaning, customers, enrich, marts
+from salesmart.operators import cleaning, customers, enrich, marts, upsert
 from salesmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from salesmart.session import run_timestamp
 from salesmart.sources.inputs import Inputs
@@ -80,6 +80,8 @@ class Layers:
     def silver(self) -> DataFrame:
         df = enrich.keep_latest(self.enriched).select(*SILVER_COLUMNS)
         saved = self._save(df, "silver", merge_schema=True)
+        if self.store is not None and "silver" in self.save:
+            upsert.start_changes(self.store)
         return saved.select(*SILVER_COLUMNS)
 
     @cached_property
