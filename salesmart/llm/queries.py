@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, conversations, decontamination, language, quality, secrets, sharding, suffix_tree
+from salesmart.llm import bpe, conversations, decontamination, language, lexical_search, quality, secrets, sharding, suffix_tree
 from salesmart.llm import near_duplicates as duplicates
 from salesmart.llm import personal_data as pii
 from salesmart.llm.tables import table
@@ -99,3 +99,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations that are no snapshot of a longer one, as training texts."""
     return conversations.collapse_snapshots(table(spark, folder, "conversations"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 20)

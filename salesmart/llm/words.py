@@ -30,6 +30,11 @@ SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
 
 
+#: Everything in ASCII but digits and letters.
+SIGNS = np.zeros(256, bool)
+SIGNS[:128] = [not chr(b).isalnum() for b in range(128)]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     x = x ^ (x >> np.uint64(32))
@@ -72,11 +77,14 @@ def byte_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = UNCASED) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words between white space, and each text's offsets into them."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, values: np.ndarray = UNCASED, between: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and each text's offsets into them.  ``between``
+    marks the bytes that part words, by default white space."""
     n = len(data)
     inside = np.zeros(n + 2, np.int8)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~between[data]
     step = np.diff(inside)
     # a text ends a word even where no space follows
     joints = offsets[1:-1]
