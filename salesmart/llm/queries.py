@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, conversations, decontamination, language, lexical_search, quality, secrets, sharding, suffix_tree
+from salesmart.llm import bpe, conversations, decontamination, language, lexical_search, quality, repeated_passages, secrets, sharding, suffix_tree
 from salesmart.llm import near_duplicates as duplicates
 from salesmart.llm import personal_data as pii
 from salesmart.llm.tables import table
@@ -104,3 +104,10 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 20)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that an earlier one has, as digests."""
+    return repeated_passages.remove_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
