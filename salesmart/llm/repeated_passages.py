@@ -8,11 +8,12 @@ by a shuffle on it:
 
 1. Blocks of documents send their anchors to buckets, which answer with those
    that occur in several documents.
-2. Blocks send the segments around these, each distinct one once.  A bucket
-   builds a run-length index over its segments: the Burrows-Wheeler transform,
-   of which only the runs are kept, and the smallest document of each stretch of
-   suffixes that agree on 50 bytes.  Every segment is then streamed through the
-   index from its end, which tells the first document of each of its passages.
+2. Blocks send the segments around these, each distinct one once.  Where an
+   anchor has different segments, the bucket builds a run-length index of them:
+   the Burrows-Wheeler transform, of which only the runs are kept, and the
+   smallest document of each stretch of suffixes that agree on 50 bytes.  Every
+   segment is then streamed through the index from its end, which tells the
+   first document of each of its passages.
 3. Blocks cut out what was answered.
 
 Around an anchor that very many documents have, for instance in a common line,
@@ -33,20 +34,25 @@ from salesmart.llm.words import BASE, CASED, GROUP_BYTES, _power_tables, byte_gr
 
 PASSAGE, ANCHOR = 50, 16
 BLOCK_BYTES = 2 << 20
-BUCKET_BYTES = 8 << 20
+#: Bytes of text per bucket, and symbols per index in it.
+BUCKET_BYTES = 16 << 20
+INDEX_SYMBOLS = 1 << 20
 #: Documents with an anchor from which on its passages are spread one by one.
 CROWD = 5000
 
 _LAST = np.iinfo(np.int64).max  # stands for a null doc_id, which comes after all others
-_LOW = np.uint64(255)
+_HALF = np.uint64(32)
 _PLACE = np.uint64((1 << 20) - 1)
 _WEIGHTS = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(PASSAGE - 1, BASE)]))
 
 
 class Segments:
-    """Runs of passages with one anchor, in all texts of a block."""
+    """Runs of passages with one anchor, in all texts of a block.
 
-    def __init__(self, docs: pa.Table):
+    The upper half of an anchor is its bucket, the lower half names it there.
+    Different anchors can share a name, which only makes them one group."""
+
+    def __init__(self, docs: pa.Table, n_buckets: int):
         self.texts = docs["text"].combine_chunks()
         self.ids = docs["doc_id"].combine_chunks().fill_null(_LAST).to_numpy(False)
         self.data, parts = [], []
@@ -59,7 +65,8 @@ class Segments:
         self.data = np.concatenate([np.zeros(0, np.uint8), *self.data])
         kinds = (np.int64, np.int64, np.uint64, np.uint64, np.int64)
         columns = zip(*parts) if parts else ([],) * 5
-        self.start, self.passages, self.anchor, self.hash, self.text = (np.concatenate([np.zeros(0, k), *c]) for k, c in zip(kinds, columns))
+        self.start, self.passages, anchor, self.hash, self.text = (np.concatenate([np.zeros(0, k), *c]) for k, c in zip(kinds, columns))
+        self.anchor = (anchor >> _HALF) % np.uint64(n_buckets) << _HALF | anchor & np.uint64(2**32 - 1)
 
     def take(self, chosen: np.ndarray) -> None:
         for name in ("start", "passages", "anchor", "hash", "text"):
@@ -131,41 +138,45 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-SENT_ANCHORS = "bucket int, block long, anchors binary"
-SHARED = "block long, anchors binary"
-SENT_SEGMENTS = "bucket int, block long, hashes binary, docs binary, several binary, sizes binary, bytes binary, crowded binary"
+SENT_ANCHORS = "bucket int, block long, names binary, counts binary"
+SHARED = "block long, anchors binary, crowded binary"
+SENT_SEGMENTS = "bucket int, block long, hashes binary, docs binary, several binary, names binary, sizes binary, bytes binary, crowded binary"
 FIRST = "block long, hashes binary, docs binary, earlier binary, crowded binary"
 
 
+def _names(schema: str) -> list[str]:
+    return [f.split()[0] for f in schema.split(", ")]
+
+
 def _send_anchors(n_buckets: int):
-    """An anchor's low byte carries the number of its documents, at most 255."""
+    """Each distinct anchor of a block with the number of its documents, at most 255."""
 
     def run(docs: pa.Table) -> pa.Table:
-        found, out = Segments(docs), {"bucket": [], "block": [], "anchors": []}
+        found, out = Segments(docs, n_buckets), {name: [] for name in _names(SENT_ANCHORS)}
         order = np.lexsort((found.text, found.anchor))
-        anchor, text = found.anchor[order] & ~_LOW, found.text[order]
+        anchor, text = found.anchor[order], found.text[order]
         new = np.ones(len(order), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
         anchor, counts = np.unique(anchor[new], return_counts=True)
-        for bucket, rows in _by_bucket((anchor >> np.uint64(8)) % np.uint64(n_buckets)):
-            out["bucket"].append(bucket)
-            out["block"].append(docs["block"][0].as_py())
-            out["anchors"].append((anchor[rows] | np.minimum(counts[rows], 255).astype(np.uint64)).tobytes())
+        for bucket, rows in _by_bucket(anchor >> _HALF):
+            values = (bucket, docs["block"][0].as_py(), anchor[rows].astype(np.uint32).tobytes(), np.minimum(counts[rows], 255).astype(np.uint8).tobytes())
+            for name, value in zip(out, values):
+                out[name].append(value)
         return _table(out, SENT_ANCHORS)
 
     return run
 
 
 def _find_shared(sent: pa.Table) -> pa.Table:
-    """Anchors of several documents.  The low byte is 1 for crowded ones."""
-    each = [np.frombuffer(x, np.uint64) for x in sent["anchors"].to_pylist()]
-    both = np.concatenate(each)
-    anchors, group = np.unique(both & ~_LOW, return_inverse=True)
-    counts = np.bincount(group, (both & _LOW).astype(np.int64))
-    answer = anchors | (counts >= CROWD).astype(np.uint64)
-    out = {"block": sent["block"].to_pylist(), "anchors": []}
-    for part in np.split(group, np.cumsum([len(x) for x in each])[:-1]):
-        out["anchors"].append(answer[part[counts[part] > 1]].tobytes())
+    """Tell every block which of its anchors occur in several documents, and in a crowd."""
+    names, group = np.unique(_joined(sent["names"], np.uint32), return_inverse=True)
+    counts = np.bincount(group, _joined(sent["counts"], np.uint8))
+    anchors = names.astype(np.uint64) | np.uint64(sent["bucket"][0].as_py()) << _HALF
+    out = {"block": sent["block"].to_pylist(), "anchors": [], "crowded": []}
+    for part in np.split(group, np.cumsum([len(x) for x in sent["counts"].to_pylist()])[:-1]):
+        part = part[counts[part] > 1]
+        out["anchors"].append(anchors[part].tobytes())
+        out["crowded"].append((counts[part] >= CROWD).tobytes())
     return _table(out, SHARED)
 
 
@@ -179,15 +190,15 @@ def _member(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _send_segments(n_buckets: int):
     def run(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        out = {f.split()[0]: [] for f in SENT_SEGMENTS.split(", ")}
-        known = np.sort(_joined(shared["anchors"], np.uint64))
+        out = {name: [] for name in _names(SENT_SEGMENTS)}
+        known = _joined(shared["anchors"], np.uint64)
         if not len(known) or not len(docs):
             return _table(out, SENT_SEGMENTS)
-        found = Segments(docs)
-        at, there = _member(found.anchor & ~_LOW, known & ~_LOW)
-        crowded = (known[at] & _LOW)[there] > 0
+        order = np.argsort(known)
+        found = Segments(docs, n_buckets)
+        at, there = _member(found.anchor, known[order])
         found.take(there)
-        crowded = found.split(crowded)
+        crowded = found.split(_joined(shared["crowded"], bool)[order][at[there]])
         ids = found.ids[found.text]
         order = np.lexsort((ids, found.hash))
         names = found.hash[order]
@@ -195,14 +206,17 @@ def _send_segments(n_buckets: int):
         last = np.append(first[1:], len(names)) - 1
         several = ids[order[last]] > ids[order[first]]
         one = order[first]
-        keys = np.where(crowded[one], found.hash[one], found.anchor[one]) >> np.uint64(8)
-        for bucket, rows in _by_bucket(keys % np.uint64(n_buckets)):
+        # single passages are a group each
+        names = np.where(crowded[one], found.hash[one], found.anchor[one])
+        buckets = np.where(crowded[one], (names >> _HALF) % np.uint64(n_buckets), names >> _HALF)
+        for bucket, rows in _by_bucket(buckets):
             mine = one[rows]
             sizes = found.passages[mine] + PASSAGE - 1
             values = (
                 bucket, docs["block"][0].as_py(), found.hash[mine].tobytes(), ids[mine].tobytes(), several[rows].tobytes(),
-                sizes.astype(np.uint8).tobytes(), found.data[np.repeat(found.start[mine], sizes) + _ramp(sizes)].tobytes(),
-                np.where(crowded[mine], found.anchor[mine], 0).astype(np.uint64).tobytes(),
+                names[rows].astype(np.uint32).tobytes(), sizes.astype(np.uint8).tobytes(),
+                found.data[np.repeat(found.start[mine], sizes) + _ramp(sizes)].tobytes(),
+                np.unique(found.anchor[mine][crowded[mine]]).tobytes(),
             )
             for name, value in zip(out, values):
                 out[name].append(value)
@@ -220,27 +234,11 @@ class RunLengthIndex:
 
     def __init__(self, data: np.ndarray, sizes: np.ndarray, documents: np.ndarray):
         ends = np.cumsum(sizes + 1) - 1
-        n, texts = int(ends[-1]) + 1, len(sizes)
-        rank = np.empty(n, np.int64)
-        inside = np.ones(n, bool)
-        inside[ends] = False
-        rank[ends], rank[inside] = np.arange(texts), data.astype(np.int64) + texts
-        symbols = np.where(inside, rank - texts, -1)
-        width, passage = 1, None
-        while True:  # ranks by the first 2, 4, 8 ... symbols
-            key = rank * (int(rank.max()) + 1)
-            key[:-width] += rank[width:]
-            order = np.argsort(key)
-            key = key[order]
-            rank[order] = np.cumsum(np.append(False, key[1:] != key[:-1]))
-            width *= 2
-            if width <= PASSAGE < 2 * width:
-                rest = np.append(rank[PASSAGE - width :], np.full(PASSAGE - width, -1))
-                passage = np.stack([rank, rest])
-            if passage is not None and rank[order[-1]] == n - 1 or width >= n:
-                break
-        if passage is None:
-            passage = rank[None]
+        n = int(ends[-1]) + 1
+        left = np.repeat(ends, sizes + 1) - np.arange(n)  # symbols up to the text's end
+        symbols = np.full(n, -1, np.int16)
+        symbols[left > 0] = data
+        order, passage = self._sorted(symbols, left)
         before = symbols[order - 1]
         self.run_start = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
         symbol, length = before[self.run_start], np.diff(np.append(self.run_start, n))
@@ -248,10 +246,46 @@ class RunLengthIndex:
         # suffixes that start with a run's symbols follow each other in the same order
         self.run_goes_to = np.empty(len(symbol), np.int64)
         self.run_goes_to[by_symbol] = np.cumsum(length[by_symbol]) - length[by_symbol]
-        passage = passage[:, order]
-        self.stretch = np.flatnonzero(np.append(True, (passage[:, 1:] != passage[:, :-1]).any(0)))
+        first, rest = passage[0][order], passage[1][order]
+        self.stretch = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
         self.first_document = np.minimum.reduceat(np.repeat(documents, sizes + 1)[order], self.stretch)
 
+    @staticmethod
+    def _sorted(symbols: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """The order of all suffixes, equal ones by place, and two ranks that
+        together tell their first 50 symbols apart.
+
+        Sorted by their first 7 symbols, then those that are still equal by
+        twice as many, and so on."""
+        n, width = len(symbols), 7
+        key = np.minimum(left, width).astype(np.uint64)
+        padded = np.append(np.maximum(symbols, 0), np.zeros(width, np.int16)).astype(np.uint64)
+        for i in range(width):
+            key |= np.where(left > i, padded[i : i + n], np.uint64(0)) << np.uint64(8 * (width - i))
+        order = np.argsort(key)
+        key = key[order]
+        rank, equal, passage = np.empty(n, np.int64), np.arange(n), None
+        suffixes = order
+        while True:
+            start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+            size = np.diff(np.append(start, len(key)))
+            rank[suffixes] = np.repeat(equal[start], size)
+            equal = equal[np.repeat(size > 1, size)]
+            suffixes = order[equal]
+            if width <= PASSAGE < 2 * width:
+                more = PASSAGE - width
+                passage = rank.copy(), np.where(left > more, np.append(rank[more:], np.zeros(more, np.int64)), -1)
+            if passage and (not len(equal) or width > left[suffixes].max()):
+                break
+            following = np.where(left[suffixes] > width, rank[np.minimum(suffixes + width, n - 1)] + 1, 0)
+            key = rank[suffixes] * (n + 1) + following
+            by_key = np.argsort(key)
+            key, suffixes = key[by_key], suffixes[by_key]
+            order[equal] = suffixes
+            width *= 2
+        order[equal] = suffixes[np.argsort(rank[suffixes] * n + suffixes)]
+        return order, passage
+
     def stream(self, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Read all texts from their ends.  Yields texts, the start of a passage
         in each, and the first document that has it."""
@@ -268,44 +302,56 @@ class RunLengthIndex:
 def _find_first(sent: pa.Table) -> pa.Table:
     """For each segment the first document that has all of it, and as bits the
     passages that occur even before that one."""
-    hashes, docs, sizes = _joined(sent["hashes"], np.uint64), _joined(sent["docs"], np.int64), _joined(sent["sizes"], np.uint8).astype(np.int64)
-    several, crowded = _joined(sent["several"], bool), _joined(sent["crowded"], np.uint64)
-    order = np.lexsort((docs, hashes))
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    kinds = {"hashes": np.uint64, "docs": np.int64, "names": np.uint32, "sizes": np.uint8, "several": bool, "bytes": np.uint8}
+    hashes, docs, names, sizes, several, data = (_joined(sent[c], kind) for c, kind in kinds.items())
+    sizes = sizes.astype(np.int64)
+    order = np.lexsort((docs, hashes, names))
+    new = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (names[order][1:] != names[order][:-1]))
     group = np.empty(len(order), np.int64)
     group[order] = np.cumsum(new) - 1
-    one = order[new]
-    starts, size = np.cumsum(sizes) - sizes, sizes[one]
-    data = _joined(sent["bytes"], np.uint8)[np.repeat(starts[one], size) + _ramp(size)]
+    one = order[new]  # distinct segments, sorted by anchor
     earlier = np.zeros(len(one), np.uint64)
-    for texts, place, document in RunLengthIndex(data, size, docs[one]).stream(size):
-        earlier[texts] |= (document < docs[one[texts]]).astype(np.uint64) << place.astype(np.uint64)
+    anchor = np.cumsum(np.append(False, names[one][1:] != names[one][:-1]))
+    mixed = np.flatnonzero(np.bincount(anchor)[anchor] > 1)
+    # an index holds all segments of some anchors
+    symbols = np.cumsum(np.bincount(anchor, sizes[one] + 1))[anchor[mixed]] // INDEX_SYMBOLS
+    starts = np.cumsum(sizes) - sizes
+    for part in np.split(mixed, np.flatnonzero(np.diff(symbols)) + 1):
+        if len(part):
+            mine, size = one[part], sizes[one[part]]
+            index = RunLengthIndex(data[np.repeat(starts[mine], size) + _ramp(size)], size, docs[mine])
+            for texts, place, document in index.stream(size):
+                earlier[part[texts]] |= (document < docs[mine[texts]]).astype(np.uint64) << place.astype(np.uint64)
     repeats = (np.bincount(group) > 1) | (np.bincount(group, several) > 0) | (earlier > 0)
-    out = {f.split()[0]: [] for f in FIRST.split(", ")}
-    lengths = [len(x) // 8 for x in sent["hashes"].to_pylist()]
-    for block, rows in zip(sent["block"].to_pylist(), np.split(np.arange(len(group)), np.cumsum(lengths)[:-1])):
+    out = {name: [] for name in _names(FIRST)}
+    lengths = [len(x) for x in sent["sizes"].to_pylist()]
+    for block, crowded, rows in zip(sent["block"].to_pylist(), sent["crowded"].to_pylist(), np.split(np.arange(len(group)), np.cumsum(lengths)[:-1])):
         rows = rows[repeats[group[rows]]]
         if len(rows):
             mine = group[rows]
-            for name, value in zip(out, (block, hashes[rows].tobytes(), docs[one[mine]].tobytes(), earlier[mine].tobytes(), crowded[rows].tobytes())):
+            for name, value in zip(out, (block, hashes[rows].tobytes(), docs[one[mine]].tobytes(), earlier[mine].tobytes(), crowded)):
                 out[name].append(value)
     return _table(out, FIRST)
 
 
-def _cut(docs: pa.Table, first: pa.Table) -> pa.Table:
+def _cut(n_buckets: int):
+    return lambda docs, first: _without_repeats(docs, first, n_buckets)
+
+
+def _without_repeats(docs: pa.Table, first: pa.Table, n_buckets: int) -> pa.Table:
     texts = docs["text"].combine_chunks()
     sizes = np.array([len(x) for x in texts.cast(pa.binary()).fill_null(b"").to_pylist()], np.int64)
     ends = np.cumsum(sizes)
     removed = np.zeros(int(sizes.sum()) + 1, np.int32)
     data = None
     if len(first):
-        found = Segments(docs)
+        found = Segments(docs, n_buckets)
         data = found.data
         hashes = _joined(first["hashes"], np.uint64)
         order = np.argsort(hashes)
         hashes, owner, earlier = hashes[order], _joined(first["docs"], np.int64)[order], _joined(first["earlier"], np.uint64)[order]
         crowded = np.unique(_joined(first["crowded"], np.uint64))
-        found.split(_member(found.anchor, crowded[crowded > 0])[1])
+        found.split(_member(found.anchor, crowded)[1])
         at, there = _member(found.hash, hashes)
         found.take(there)
         at = at[there]
@@ -346,4 +392,4 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = anchors.groupBy("bucket").applyInArrow(_find_shared, SHARED)
     segments = blocks.cogroup(shared.groupBy("block")).applyInArrow(_send_segments(n_buckets), SENT_SEGMENTS)
     first = segments.groupBy("bucket").applyInArrow(_find_first, FIRST)
-    return blocks.cogroup(first.groupBy("block")).applyInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return blocks.cogroup(first.groupBy("block")).applyInArrow(_cut(n_buckets), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
