@@ -22,10 +22,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 import regex
@@ -33,8 +35,8 @@ from pyspark.sql import DataFrame
 
 from salesmart.llm.tables import texts_only
 
-#: Encoded pieces that a task keeps for reuse before it starts afresh.
-KEPT_PIECES = 400_000
+#: Encoded pieces after which a process keeps only those that it used since.
+KEPT_PIECES = 300_000
 KEPT_ARCS = 4_000_000
 
 
@@ -59,9 +61,11 @@ class Automaton:
     #: For state k: the state that it copies and the token that cannot follow.
     copied: list[int]
     barred: list[int]
-    #: The longest token that starts with a symbol or two.
-    longest: dict[str, int]
-    word_end: str
+    #: Tokens inside a word, and those that end one, without the mark of the end.
+    inner: dict[str, int]
+    final: dict[str, int]
+    #: For three symbols: the lengths of inner tokens that start with them or are their start, longest first.
+    lengths: dict[str, tuple[int, ...]]
     ways: dict[int, tuple[dict[int, int], list[int]]] = field(default_factory=dict)
 
     @classmethod
@@ -77,13 +81,15 @@ class Automaton:
             now = len(copied) - 1
             first[w], made[w], state[w] = u, now, state.get(v, 0)
             state[u] = now
-        # a token keeps its word end as part of its text, so lengths count it as one symbol
-        longest: dict[str, int] = {}
-        for t in ids:
-            t = t.removesuffix(word_end) if word_end else t
-            for start in (t[:1], t[:2]):
-                longest[start] = max(longest.get(start, 0), len(t))
-        return cls(ids, first, made, state, copied, barred, longest, word_end)
+        inner = {t: i for t, i in ids.items() if not (word_end and t.endswith(word_end))}
+        final = {t.removesuffix(word_end): i for t, i in ids.items() if t.endswith(word_end)} if word_end else inner
+        starts: dict[str, set[int]] = {}
+        for t in inner:
+            starts.setdefault(t[:3], set()).add(len(t))
+        lengths = {
+            start: tuple(sorted(found | {n for n in (1, 2) if start[:n] in inner}, reverse=True)) for start, found in starts.items()
+        }
+        return cls(ids, first, made, state, copied, barred, inner, final, lengths)
 
     def _gadgets(self, state: int) -> tuple[dict[int, int], list[int]]:
         """The tokens barred on the way to a state, and the states on that way."""
@@ -113,37 +119,44 @@ class Automaton:
     def encode(self, symbols: str, arcs: dict[tuple[int, int], bool]) -> list[int]:
         """Token ids of one word, given as byte symbols.  ``arcs`` is the
         transition table built so far."""
-        n, ids, state = len(symbols), self.ids, self.state
-        path: list[tuple[int, int]] = [(0, 0)]  # position and state
+        state, inner, final, lengths = self.state, self.inner, self.final, self.lengths
         out: list[int] = []
+        back: list[tuple[int, int, Iterator[int]]] = []  # position, state and lengths that are left to try
         closed = set()  # the tokens before a position are fixed, so it fails once for all
-        longest = self.longest
-        sizes = [min(longest.get(symbols[:2], 1), n)]
-        while path[-1][0] < n:
-            at, here = path[-1]
-            size = sizes[-1]
-            while size:
-                end = at + size
-                token = None if end in closed else ids.get(symbols[at:end] + self.word_end if end == n else symbols[at:end])
-                if token is not None:
-                    arc = (here, token)
-                    ok = arcs.get(arc)
+        at, here, rest = 0, 0, len(symbols)
+        while rest:
+            token = final.get(symbols[at:])
+            if token is not None:
+                ok = arcs.get((here, token))
+                if ok is None:
+                    ok = arcs[here, token] = self.follows(here, token)
+                if ok:
+                    out.append(token)
+                    return out
+            start = symbols[at : at + 3]
+            left = iter(lengths.get(start) or lengths.get(start[:2]) or (1,))
+            while True:
+                for size in left:
+                    if size >= rest or at + size in closed:
+                        continue
+                    token = inner.get(symbols[at : at + size])
+                    if token is None:
+                        continue
+                    ok = arcs.get((here, token))
                     if ok is None:
-                        ok = arcs[arc] = self.follows(here, token)
+                        ok = arcs[here, token] = self.follows(here, token)
                     if ok:
                         break
-                size -= 1
-            sizes[-1] = size - 1
-            if size:
-                out.append(token)
-                at += size
-                path.append((at, state.get(token, 0)))
-                sizes.append(min(longest.get(symbols[at : at + 2], 1), n - at))
-            else:
-                closed.add(at)
-                path.pop()
-                sizes.pop()
-                out.pop()
+                else:
+                    closed.add(at)
+                    at, here, left = back.pop()
+                    rest = len(symbols) - at
+                    out.pop()
+                    continue
+                break
+            back.append((at, here, left))
+            out.append(token)
+            at, here, rest = at + size, state.get(token, 0), rest - size
         return out
 
 
@@ -155,6 +168,11 @@ class Tokenizer:
     special: dict[str, int]
     labels: list[str]
 
+    @cached_property
+    def pieces(self) -> _Pieces:
+        """Encoded pieces, kept for all tasks of a worker process."""
+        return _Pieces(self)
+
     @classmethod
     def read(cls, path: str) -> Tokenizer:
         """Compile a ``tokenizers`` file whose words are split at white space
@@ -184,26 +202,41 @@ class _Pieces(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.older: dict[str, tuple[bytes, str]] = {}
         self.arcs: dict[tuple[int, int], bool] = {}
+        self.words: dict[str, tuple[bytes, str]] = {}
 
     def __missing__(self, piece: str) -> tuple[bytes, str]:
+        out = self.older.get(piece)
+        if out:
+            self[piece] = out
+            return out
         # each character is lowered by itself: no special form of a final sigma
-        text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        ids: list[int] = []
-        for word in _WORD.findall(text):
-            ids += self.tokenizer.automaton.encode("".join([_SYMBOLS[b] for b in word.encode()]), self.arcs)
-        out = self[piece] = (_packed(ids), " ".join([self.tokenizer.labels[i] for i in ids]))
+        text = piece.lower() if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+        found = [self.words.get(word) or self._word(word) for word in _WORD.findall(text)]
+        out = found[0] if len(found) == 1 else (b"".join([x[0] for x in found]), " ".join([x[1] for x in found]))
+        self[piece] = out
+        return out
+
+    def _word(self, word: str) -> tuple[bytes, str]:
+        # printable ASCII stands for itself
+        symbols = word if word.isascii() and word.isprintable() else "".join([_SYMBOLS[b] for b in word.encode()])
+        ids = self.tokenizer.automaton.encode(symbols, self.arcs)
+        labels = self.tokenizer.labels
+        out = self.words[word] = (_packed(ids), " ".join([labels[i] for i in ids]))
         return out
 
     def tidy(self) -> None:
         if len(self) > KEPT_PIECES:
+            self.older = dict(self)
             self.clear()
+            self.words.clear()
         if len(self.arcs) > KEPT_ARCS:
             self.arcs.clear()
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encoded(text: str, pieces: _Pieces, special) -> tuple[bytes, str]:
@@ -224,7 +257,7 @@ def _encoded(text: str, pieces: _Pieces, special) -> tuple[bytes, str]:
 def _encode_batches(broadcast, whole: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = broadcast.value
-        pieces = _Pieces(tokenizer)
+        pieces = tokenizer.pieces
         special = regex.compile("(" + "|".join(map(regex.escape, tokenizer.special)) + ")") if tokenizer.special else None
         for batch in batches:
             for at in range(0, max(len(batch), 1), 256):
