@@ -681,3 +681,31 @@ inv AS (SELECT InvoiceNo, CustomerID, Country, count(DISTINCT StockCode) AS Prod
 SELECT Products, count(*) AS Invoices, CAST(sum(cents) AS BIGINT) / 100.0 AS Revenue,
        ((2 * CAST(sum(cents) AS BIGINT) + count(*)) // (2 * count(*))) / 100.0 AS MeanInvoiceRevenue
 FROM inv GROUP BY Products"""
+
+# Silver over bronze lines with one spelling per code, description and country.
+STANDARDIZE_SILVER = "WITH " + BRONZE_CTE.replace("bronze AS", "as_typed AS", 1) + """,
+spaced AS (
+  SELECT * REPLACE (
+    translate(trim(StockCode, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS StockCode,
+    regexp_replace(trim(Description, ' '), ' +', ' ', 'g') AS Description,
+    regexp_replace(trim(Country, ' '), ' +', ' ', 'g') AS Country)
+  FROM as_typed
+),
+names AS (
+  SELECT StockCode, Description,
+         row_number() OVER (PARTITION BY StockCode ORDER BY count(*) DESC, Description) AS place
+  FROM spaced WHERE Description IS NOT NULL GROUP BY StockCode, Description
+),
+countries AS (
+  SELECT lower(Country) AS any_case, Country,
+         row_number() OVER (PARTITION BY lower(Country) ORDER BY count(*) DESC, Country) AS place
+  FROM spaced WHERE Country IS NOT NULL GROUP BY Country
+),
+bronze AS (
+  SELECT s.* REPLACE (CASE WHEN s.StockCode IS NULL THEN s.Description ELSE n.Description END AS Description, c.Country AS Country)
+  FROM spaced s
+  LEFT JOIN names n ON n.StockCode = s.StockCode AND n.place = 1
+  LEFT JOIN countries c ON c.any_case = lower(s.Country) AND c.place = 1
+)""" + SILVER_CTE.removeprefix(BRONZE_CTE) + """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, TotalPrice, ProductCategory
+FROM silver"""
