@@ -28,8 +28,9 @@ SKETCH_BYTES = 96
 ORDERS = 16
 #: Neighbours on each side that are compared in each order.
 REACH = 16
-#: The sketch estimates a similarity with a standard deviation of about 0.04.
-SLACK = 0.08
+#: The sketch estimates a similarity with a standard deviation of about 0.04, so
+#: this lets all but one in a million similar pairs through to the full check.
+SLACK = 0.2
 
 _rng = np.random.Generator(np.random.PCG64(5))
 _MULTIPLY = _rng.integers(0, 2**32, SKETCH_BYTES, dtype=np.uint32) | np.uint32(1)
