@@ -31,6 +31,9 @@ REACH = 16
 #: The sketch estimates a similarity with a standard deviation of about 0.04, so
 #: this lets all but one in a million similar pairs through to the full check.
 SLACK = 0.2
+#: Pairs within this much of the threshold that fail the full check show that a
+#: text is near a group.
+NEAR = 0.08
 
 _rng = np.random.Generator(np.random.PCG64(5))
 _MULTIPLY = _rng.integers(0, 2**32, SKETCH_BYTES, dtype=np.uint32) | np.uint32(1)
@@ -98,7 +101,7 @@ def neighbours(percent: int):
                 names, sketches, turns, sizes = (np.concatenate(x) for x in zip(kept, (names, sketches, turns, sizes)))
             kept = [x[-REACH:] for x in (names, sketches, turns, sizes)]
             region = turns.astype(np.int64) << 16 | sketches[:, 0].astype(np.int64) << 8 | sketches[:, 1]
-            first, second, at = [], [], np.arange(len(region))
+            first, second, near, at = [], [], [], np.arange(len(region))
             for k in range(1, REACH + 1):
                 at = at[at + k < len(region)]
                 at = at[region[at] == region[at + k]]
@@ -106,7 +109,8 @@ def neighbours(percent: int):
                 low, high = np.minimum(sizes[new], sizes[new + k]), np.maximum(sizes[new], sizes[new + k])
                 new = new[100 * low >= percent * high]
                 alike = (sketches[new] == sketches[new + k]).mean(1)
-                new = new[alike >= percent / 100 - SLACK]
+                new, alike = (x[alike >= percent / 100 - SLACK] for x in (new, alike))
+                near.append(alike >= percent / 100 - NEAR)
                 first.append(new)
                 second.append(new + k)
             a, b = np.concatenate(first), np.concatenate(second)
@@ -115,8 +119,9 @@ def neighbours(percent: int):
                 [
                     pa.array([x.tobytes() for x in names[a].reshape(-1, width)], pa.binary()),
                     pa.array([x.tobytes() for x in names[b].reshape(-1, width)], pa.binary()),
+                    pa.array(np.concatenate(near)),
                 ],
-                ["x", "y"],
+                ["x", "y", "near"],
             )
 
     return run
@@ -159,7 +164,7 @@ def _hub_pairs(pairs: DataFrame, links: DataFrame, roots: DataFrame) -> DataFram
     large = ranked.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > REACH).select("root")
     order = Window.partitionBy("root").orderBy(F.desc("count"), "node")
     hubs = ranked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= REACH).join(large, "root").select("root", F.col("node").alias("hub"))
-    apart = pairs.join(links, ["a", "b"], "left_anti")
+    apart = pairs.where("near").select("a", "b").join(links, ["a", "b"], "left_anti")
     both = apart.union(apart.select("b", "a")).toDF("text", "near")
     own = roots.select(F.col("node").alias("text"), F.col("root").alias("own"))
     near = both.join(roots.join(large, "root").withColumnRenamed("node", "near"), "near").select("text", "root").distinct()
@@ -205,8 +210,8 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         .select("set_id", "n_shingles", "t.turn", "t.sketch")
         .repartitionByRange(shuffle_partitions(spark), "turn", "sketch", "set_id")
         .sortWithinPartitions("turn", "sketch", "set_id")
-        .mapInArrow(neighbours(percent), "x binary, y binary")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .mapInArrow(neighbours(percent), "x binary, y binary, near boolean")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "near")
         .distinct()
     )
     pairs = checkpointed(pairs)
