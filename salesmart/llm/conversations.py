@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.tables import checkpointed
 
-#: Turn numbers in a block, and turns rendered into one text.
+#: Turn numbers in a block.
 BLOCK_TURNS = 512
 
 
@@ -74,20 +74,23 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render(turns: DataFrame) -> DataFrame:
-    """Write kept conversations as training texts: conv_id, part, n_turns, text.
+    """Write kept conversations as training texts: conv_id, n_turns, text.
 
-    Each turn is a role line and its text.  A conversation of more than
-    BLOCK_TURNS turns comes in several parts, numbered by their place."""
-    return (
+    Each turn is a role line and its text, which may be empty."""
+    blocks = (
         turns.groupBy("conv_id", "block")
         .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("all"))
         .select(
-            "conv_id", F.col("block").alias("part"), F.size("all").alias("n_turns"),
+            "conv_id", "block", F.size("all").alias("n"),
             F.array_join(
                 F.transform("all", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>\n"))), ""
             ).alias("text"),
         )
     )
+    whole = blocks.groupBy("conv_id").agg(
+        F.sum("n").alias("n_turns"), F.array_sort(F.collect_list(F.struct("block", "text"))).alias("blocks")
+    )
+    return whole.select("conv_id", "n_turns", F.array_join("blocks.text", "").alias("text"))
 
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:

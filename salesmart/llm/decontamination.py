@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import checkpointed, texts_only
+from salesmart.llm.tables import checkpointed, in_one_column, texts_only
 
 WINDOW = 10
 #: Benchmark windows, or words, that are sent to every task at once.
@@ -122,7 +122,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, with all their columns."""
+    """The documents without any benchmark window, with all their columns.
+    Null and empty texts have none and stay."""
     hit = occurrences(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).distinct()
-    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_text"))
-    return docs.join(hit, here, "left_anti")
+    here = F.col("document.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("document.text").cast("string")) == F.col("_text"))
+    return in_one_column(docs).join(hit, here, "left_anti").select("document.*")

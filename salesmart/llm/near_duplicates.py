@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import component_roots
-from salesmart.llm.tables import checkpointed, shuffle_partitions, texts_only
+from salesmart.llm.tables import checkpointed, in_one_column, shuffle_partitions, texts_only
 from salesmart.llm.words import byte_groups, mix, shingle_set, word_hashes
 
 SKETCH_BYTES = 96
@@ -260,8 +260,9 @@ def deduplicate(docs: DataFrame, percent: int = 80) -> DataFrame:
     chosen = chosen.union(rows.where("root is null").select("doc_id", "text_id").distinct())
     chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"))
     return (
-        docs.withColumn("_text_id", F.xxhash64(F.col("text").cast("string")))
-        .join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_id") == F.col("_text")), "left_semi")
-        .dropDuplicates(["doc_id", "_text_id"])
-        .drop("_text_id")
+        in_one_column(docs)
+        .withColumns({"doc_id": F.col("document.doc_id"), "text_id": F.xxhash64(F.col("document.text").cast("string"))})
+        .join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text")), "left_semi")
+        .dropDuplicates(["doc_id", "text_id"])
+        .select("document.*")
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import checkpointed, texts_only
+from salesmart.llm.tables import checkpointed, in_one_column, texts_only
 from salesmart.llm.words import byte_groups, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -222,17 +222,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with personal data generalised to its kind, as in
-    ``[email]``, and disclosing words removed.  All columns stay."""
+    ``[email]``, and disclosing words removed.  All columns stay.
+    Null and empty texts stay as they are."""
+    text = F.col("document.text")
     found = find_personal_data(docs).where("size(spans) > 0").select(F.col("text_id").alias("_id"), "spans").dropDuplicates(["_id"])
 
     def cut(s: Column, x: Column) -> Column:
         mark = F.when(x["kind"] == "term", "").otherwise(F.concat(F.lit("["), x["kind"], F.lit("]")))
-        part = F.substring(F.col("text"), s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
+        part = F.substring(text, s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
         out = F.when(x["start"] >= s["at"], F.concat(s["out"], part, mark)).otherwise(s["out"])
         return F.struct(F.greatest(s["at"], x["end"]).alias("at"), out.alias("out"))
 
     by_place = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cleaned = F.aggregate(by_place, start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    joined = docs.join(found, F.xxhash64(docs["text"]) == found["_id"], "left")
-    return joined.select(*(F.when(F.size("spans") > 0, cleaned).otherwise(docs["text"]).alias("text") if c == "text" else docs[c] for c in docs.columns))
+    cleaned = F.aggregate(by_place, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    joined = in_one_column(docs).join(found, F.xxhash64(text) == F.col("_id"), "left")
+    cleaned = F.when(F.size("spans") > 0, cleaned).otherwise(text)
+    return joined.select(*(cleaned.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))

@@ -18,6 +18,8 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.tables import in_one_column
+
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
@@ -147,8 +149,8 @@ def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in the text with a mark; all columns stay.
-    Overlapping secrets share one mark."""
-    found = find_secrets(docs, "_secrets")
+    Overlapping secrets share one mark.  Null and empty texts stay as they are."""
+    found = find_secrets(in_one_column(docs).withColumn("text", F.col("document.text")), "_secrets")
 
     def cut(s: Column, x: Column) -> Column:
         new = x["start"] >= s["at"]
@@ -162,4 +164,4 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))),
     )
     text = F.when(F.size("_secrets") > 0, whole).otherwise(F.col("text"))
-    return found.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return found.select(*(text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))

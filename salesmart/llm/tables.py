@@ -23,6 +23,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_one_column(docs: DataFrame) -> DataFrame:
+    """All columns of the documents inside one, named document, so that none can
+    clash with what an operator adds.  ``select("document.*")`` undoes it."""
+    return docs.select(F.struct("*").alias("document"))
+
+
 def texts_only(docs: DataFrame) -> DataFrame:
     """The document columns that text operators read."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
