@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe, decontamination, language, near_duplicates, secrets
-from salesmart.llm.tables import table
+from salesmart.llm.tables import in_one_column, table
 from salesmart.session import checkpoint_dir
 
 #: Score below which a text fits none of the learned languages.
@@ -24,8 +24,8 @@ LEAST_LANGUAGE_SCORE = 0.25
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those that fit no learned language."""
     profiles = language.learn_profiles(docs)
-    found = language.identify(docs, profiles, ("_lang", "_score"))
-    return found.where((F.col("_lang") != "und") & (F.col("_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = language.identify(in_one_column(docs).withColumn("text", F.col("document.text")), profiles)
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +40,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask credentials and keys in the texts."""
-    return secrets.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    masked = secrets.redact(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
