@@ -79,10 +79,10 @@ def merge_into_silver(store: TableStore, incoming: DataFrame, name: str = "silve
     replaced = matching(stored, affected, LINE_KEY).checkpoint(eager=True)
     both = current.select(*CHANGE_COLUMNS).unionByName(replaced.select(*CHANGE_COLUMNS)).distinct()
     months = both.select(*PARTITIONS).distinct().collect()  # one row for each calendar month
-    if not months:
-        return
     if not store.exists(CHANGES):
         start_changes(store)
+    if not months:
+        return
     store.append(both, CHANGES)
     keep = matching(in_months(silver, months), affected, LINE_KEY, "left_anti")
     store.replace_partitions(keep.unionByName(current), name, [m.asDict() for m in months])

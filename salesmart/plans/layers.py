@@ -80,8 +80,8 @@ class Layers:
     def silver(self) -> DataFrame:
         df = enrich.keep_latest(self.enriched).select(*SILVER_COLUMNS)
         saved = self._save(df, "silver", merge_schema=True)
-        if self.store is not None and "silver" in self.save:
-            upsert.start_changes(self.store)
+        if self.store is not None and "silver" in self.save and self.store.exists(upsert.CHANGES):
+            upsert.start_changes(self.store)  # changes of the silver table that was replaced
         return saved.select(*SILVER_COLUMNS)
 
     @cached_property
