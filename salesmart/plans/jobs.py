@@ -21,6 +21,7 @@ from salesmart.operators import (
     baskets,
     cleaning,
     customers,
+    demand,
     enrich,
     feed,
     history,
@@ -32,7 +33,7 @@ from salesmart.operators import (
 from salesmart.plans.layers import ALL_TABLES, Layers
 from salesmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from salesmart.session import prepare
-from salesmart.sources.inputs import Inputs
+from salesmart.sources.inputs import FrameLoader, Inputs, invoice_lines_from_frames
 from salesmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,13 @@ def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze.select(*BRONZE_COLUMNS)
 
 
+def ingest_frames(pieces: DataFrame, load: FrameLoader) -> DataFrame:
+    """Save bronze from local data frames that ``load`` gets on the executors."""
+    store = TableStore(prepare(pieces.sparkSession))
+    lines = invoice_lines_from_frames(pieces, load)
+    return store.write(cleaning.clean_lines(lines), "bronze", merge_schema=True).select(*BRONZE_COLUMNS)
+
+
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save bronze, then enrich and deduplicate the saved bronze into silver."""
     return layers(spark, source_dir, persist=True, save={"bronze", "silver"}).silver.select(*SILVER_COLUMNS)
@@ -409,6 +417,20 @@ def customer_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.customer_spend_forecast(layers(spark, source_dir).silver)
 
 
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast weekly units per product; the held-out error is logged."""
+    silver = layers(spark, source_dir).silver
+    learned = demand.learn_demand(silver)
+    if learned:
+        log.info("demand forecast: method %s, held-out error %s", demand.METHODS[learned.method], learned.held_out_errors[learned.method])
+    return demand.product_demand_forecast(silver, learned)
+
+
+def demand_forecast_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = layers(spark, source_dir).silver
+    return demand.demand_forecast_errors(silver, demand.learn_demand(silver))
+
+
 def cancellation_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.cancellation_rates(Inputs(prepare(spark), source_dir).invoice_lines)
 

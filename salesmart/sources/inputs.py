@@ -7,11 +7,14 @@ columns and Catalyst can push filters and projections into the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from salesmart.schema import (
     CATEGORY_RULES_SCHEMA,
@@ -20,6 +23,9 @@ from salesmart.schema import (
     SEGMENT_CODES_SCHEMA,
 )
 
+#: Rows of a local frame that are converted at a time.
+FRAME_ROWS = 10_000
+
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` itself, or spread round-robin over the cluster's cores when
@@ -40,15 +46,40 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet", **o
     return spread(spark.read.schema(INVOICE_SCHEMA).format(fmt).options(**options).load(path))
 
 
-def invoice_lines_from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
-    """A local pandas frame of export lines, columns taken by position.
-    Missing values of any kind become NULL."""
+#: Turns batches of rows that name pieces of an export into local frames.
+FrameLoader = Callable[[Iterator[pa.RecordBatch]], Iterator[pd.DataFrame]]
+
+
+def _typed_columns(frame: pd.DataFrame) -> list[list]:
     kinds = {"string": str, "int": int, "double": float}
-    columns = [
+    return [
         [None if pd.isna(v) else kinds[field.dataType.simpleString()](v) for v in frame.iloc[:, i]]
         for i, field in enumerate(INVOICE_SCHEMA.fields)
     ]
-    return spark.createDataFrame(list(zip(*columns)), schema=INVOICE_SCHEMA)
+
+
+def invoice_lines_from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """A local pandas frame of export lines, columns taken by position.
+    Missing values of any kind become NULL."""
+    return spark.createDataFrame(list(zip(*_typed_columns(frame))), schema=INVOICE_SCHEMA)
+
+
+def invoice_lines_from_frames(pieces: DataFrame, load: FrameLoader) -> DataFrame:
+    """Export lines that a client library hands out as local pandas frames.
+
+    The rows of ``pieces`` name the frames, by path or date for example; ``load``
+    runs on the executors, gets them in batches and yields the frames, so that
+    none passes through the driver.  Columns are taken by position and missing
+    values of any kind become NULL, whatever type a frame gave the column."""
+    schema = to_arrow_schema(INVOICE_SCHEMA)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in load(batches):
+            for start in range(0, len(frame), FRAME_ROWS):
+                columns = _typed_columns(frame.iloc[start : start + FRAME_ROWS])
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return pieces.mapInArrow(read, INVOICE_SCHEMA)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
