@@ -6,7 +6,10 @@ the one before.  The most likely labels of a whole text are decoded by
 Viterbi's algorithm, and a text is retained if enough of its words are content.
 
 The model is fitted on the driver from the lines of a bounded sample of
-documents with a quality label, which their lines inherit.
+documents with a quality label.  Bad documents have good lines too, and the
+other way round.  So a line keeps its document's label only if a classifier of
+single lines isn't sure of the other one, and the chain learns from texts with
+both labels how often they change.
 """
 
 from __future__ import annotations
@@ -27,6 +30,10 @@ FEATURES = 10
 #: Labelled documents that the model is fitted on, and the lines that one may have.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_LINES = 400
+#: Lines of a text that the chain is fitted on at a time.
+PIECE_LINES = 40
+#: Log-odds from which a line's own label counts more than its document's: 3 to 1.
+SURE = log(3)
 #: Least share of words in content lines.
 CONTENT_SHARE = 0.5
 
@@ -66,6 +73,18 @@ def line_features(text: bytes) -> tuple[list[tuple[float, ...]], list[int], int]
     return rows, sizes, repeated
 
 
+def line_labels(features: np.ndarray, inherited: np.ndarray, steps: int = 15) -> tuple[np.ndarray, np.ndarray]:
+    """A logistic regression of the inherited labels on single lines: its
+    weights, and the labels with those replaced that it is sure are others."""
+    weights, ridge = np.zeros(features.shape[1]), 1e-3 * len(features) * np.eye(features.shape[1])
+    for _ in range(steps):
+        odds = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+        slope = features.T @ (inherited - odds) - ridge @ weights
+        weights += np.linalg.solve((features * (odds * (1 - odds))[:, None]).T @ features + ridge, slope)
+    own = features @ weights
+    return weights, np.where(np.abs(own) >= SURE, own > 0, inherited).astype(int)
+
+
 class LineModel:
     """Weights of a two-label chain: for each line (features, label) and for
     each pair of neighbouring labels.  Label 1 is content."""
@@ -92,21 +111,23 @@ class LineModel:
         return out[::-1]
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], labels: list[int], steps: int = 200) -> LineModel:
-        """Maximise the likelihood of the labels by gradient steps.  ``texts``:
-        the features of each text's lines; a text's label holds for all of them."""
+    def fit(cls, texts: list[np.ndarray], labels: list[int], steps: int = 100) -> LineModel:
+        """Maximise the likelihood of the lines' labels by gradient steps.
+        ``texts``: the features of each text's lines; ``labels``: one for each text."""
         model = cls(np.zeros((FEATURES, 2)), np.zeros((2, 2)))
         if not texts:
             return model
-        longest = max(map(len, texts))
-        x = np.zeros((len(texts), longest, FEATURES))
-        there = np.zeros((len(texts), longest), bool)
-        for i, t in enumerate(texts):
-            x[i, : len(t)], there[i, : len(t)] = t, True
-        gold = np.eye(2)[labels][:, None] * there[..., None]
-        pairs = np.zeros((2, 2))
-        for i, label in enumerate(labels):
-            pairs[label, label] += len(texts[i]) - 1
+        weights, by_line = line_labels(np.concatenate(texts), np.repeat(labels, [len(t) for t in texts]))
+        model.lines[:] = np.stack([-weights, weights], 1) / 2
+        starts = np.cumsum([0, *map(len, texts)])
+        cuts = [(a, min(a + PIECE_LINES, end)) for start, end in zip(starts, starts[1:]) for a in range(start, end, PIECE_LINES)]
+        features, longest = np.concatenate(texts), max(b - a for a, b in cuts)
+        x = np.zeros((len(cuts), longest, FEATURES))
+        there = np.zeros((len(cuts), longest), bool)
+        gold = np.zeros((len(cuts), longest, 2))
+        for i, (a, b) in enumerate(cuts):
+            x[i, : b - a], there[i, : b - a], gold[i, : b - a] = features[a:b], True, np.eye(2)[by_line[a:b]]
+        pairs = np.einsum("tla,tlb->ab", gold[:, :-1], gold[:, 1:])
         lines = there.sum()
         moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (model.lines, model.links)]
         for step in range(1, steps + 1):
