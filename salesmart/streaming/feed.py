@@ -4,18 +4,15 @@ The feed folder is read as a file stream under the fixed feed schema.  Each
 micro-batch is handled in ``foreachBatch`` and its output is written to its
 own epoch partition, replacing it: if the job stops and
 restarts from its checkpoint, a replayed epoch rewrites exactly its own
-partition, so no row is lost or doubled.  Re-sent messages are dropped by
-the stream's own deduplication on msg_id, however long ago the first copy
-came: the seen ids live in the checkpointed state store, spread over its
-partitions by hash (use the RocksDB state store provider for large state),
-and a replayed epoch sees the state as it was before that epoch.
-
-Aggregates are kept as per-epoch deltas.  Sums and counts add up; a distinct
-count adds the (key, value) pairs not seen in earlier epochs: the batch's
-pairs are broadcast and the stored lines filtered against them map-side,
-rather than kept as per-key sets in memory, so a hot key (a day or country
-with most lines) never sits in one task and the stored lines never shuffle.
-The current result is the sum of the deltas by key.
+partition, so no row is lost or doubled.
+
+What the stream has seen lives in its checkpointed state store, spread over the
+partitions by hash (use the RocksDB state store provider for large state): the
+ids of all messages, so that re-sent ones are dropped however long ago the first
+copy came, and for distinct counts every (key, value) pair.  A pair that is new
+adds one to its key's count.  So a micro-batch never reads earlier lines, and a
+hot key (a day or country with most lines) never sits in one task.  A replayed
+epoch sees the state as it was before that epoch.
 """
 
 from __future__ import annotations
@@ -32,9 +29,6 @@ from salesmart.schema import BRONZE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA
 from salesmart.sources.store import TableStore
 
 EPOCH = "_epoch"
-
-# Largest number of a micro-batch's (key, value) pairs sent to every task.
-BROADCAST_PAIRS = 2_000_000
 FEED_BRONZE_COLUMNS = BRONZE_COLUMNS + FEED_COLUMNS
 
 
@@ -50,12 +44,6 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
     return stream.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
-def _earlier(store: TableStore, name: str, epoch: int) -> DataFrame | None:
-    if not store.exists(name):
-        return None
-    return store.read(name).where(F.col(EPOCH) < epoch)
-
-
 def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     cond = None
     for c in cols:
@@ -79,9 +67,9 @@ def quarantine(batch: DataFrame, store: TableStore, epoch: int, name: str = "qua
 
 @dataclass
 class RunningAggregate:
-    """A grouped aggregate kept current from per-epoch deltas.
+    """A grouped aggregate, saved as table ``name`` and kept current.
 
-    ``rows`` prepares the stored lines (filter and derived columns);
+    ``rows`` prepares the valid lines (filter and derived columns);
     ``sums`` are additive measures, ``distincts`` name a column whose
     distinct non-NULL values are counted per key, and ``maxes`` are running
     maxima."""
@@ -93,51 +81,74 @@ class RunningAggregate:
     distincts: dict[str, str] = field(default_factory=dict)
     maxes: dict[str, Column] = field(default_factory=dict)
 
-    def delta(self, new_rows: DataFrame, earlier_rows: DataFrame | None) -> DataFrame:
+    def pairs(self, messages: DataFrame, measure: str) -> DataFrame:
+        """The (key, value) pair that each valid line of the stream has for a
+        distinct count, as ``seen``, with the message itself."""
+        whole = cleaning.clean_lines(messages.withColumn("message", F.struct(*messages.columns)))
+        value = self.distincts[measure]
+        return self.rows(whole).where(F.col(value).isNotNull()).select(
+            F.lit(f"{self.name}.{measure}").alias("kind"), F.to_json(F.struct(*self.keys, value)).alias("seen"), "message"
+        )
+
+    def delta(self, new_rows: DataFrame, first_seen: DataFrame) -> DataFrame:
+        """What a micro-batch adds.  ``first_seen``: its rows of first_seen_rows."""
         rows = self.rows(new_rows)
         aggs = [e.alias(n) for n, e in self.sums.items()] + [e.alias(n) for n, e in self.maxes.items()]
         out = rows.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-        for measure, col in self.distincts.items():
-            pairs = rows.where(F.col(col).isNotNull()).select(*self.keys, col).distinct()
-            if earlier_rows is not None:
-                pairs = pairs.checkpoint(eager=True)
-                # The batch's pairs are few next to the stored lines: broadcast
-                # them (size counted) and filter the stored lines map-side, so
-                # the stored table is scanned but never shuffled.
-                probe = F.broadcast(pairs) if pairs.count() <= BROADCAST_PAIRS else pairs
-                seen = self.rows(earlier_rows).select(*self.keys, col)
-                seen = seen.join(probe, _same(seen, probe, self.keys + [col]), "left_semi")
-                pairs = pairs.join(seen, _same(pairs, seen, self.keys + [col]), "left_anti")
-            counted = pairs.groupBy(*self.keys).agg(F.count(F.lit(1)).alias(measure))
+        for measure in self.distincts:
+            new = first_seen.where(F.col("kind") == f"{self.name}.{measure}").select("message.*")
+            counted = self.rows(cleaning.clean_lines(new)).groupBy(*self.keys).agg(F.count(F.lit(1)).alias(measure))
             out = out.join(counted, _same(out, counted, self.keys), "left").select(
                 *[out[c] for c in out.columns], F.coalesce(counted[measure], F.lit(0)).alias(measure)
             )
         return out.drop("_rows")
 
-    def current(self, deltas: DataFrame) -> DataFrame:
+    def current(self, parts: DataFrame) -> DataFrame:
+        """The aggregate of all that ``parts`` were computed from."""
         aggs = [F.sum(n).alias(n) for n in self.sums] + [F.sum(n).alias(n) for n in self.distincts]
         aggs += [F.max(n).alias(n) for n in self.maxes]
-        return deltas.groupBy(*self.keys).agg(*aggs)
+        return parts.groupBy(*self.keys).agg(*aggs)
+
+    def update(self, store: TableStore, delta: DataFrame, epoch: int) -> None:
+        """Add a micro-batch to the saved table, unless it is already in there."""
+        if store.exists(self.name):
+            saved = store.read(self.name)
+            last = saved.agg(F.max(EPOCH)).first()[0]
+            if last is not None and last >= epoch:
+                return
+            delta = saved.drop(EPOCH).unionByName(delta)
+        store.write(self.current(delta).withColumn(EPOCH, F.lit(epoch).cast("long")), self.name)
+
+
+def first_seen_rows(messages: DataFrame, aggregates: list[RunningAggregate] = ()) -> DataFrame:
+    """The stream's messages (kind ``message``) and the pairs that aggregates
+    count, each only where it comes for the first time."""
+    rows = messages.select(
+        F.lit("message").alias("kind"), F.col("msg_id").cast("string").alias("seen"), F.struct(*messages.columns).alias("message")
+    )
+    for agg in aggregates:
+        for measure in agg.distincts:
+            rows = rows.union(agg.pairs(messages, measure))
+    return rows.dropDuplicates(["kind", "seen"])
 
 
 def process_batch(
-    batch: DataFrame,
+    first_seen: DataFrame,
     epoch: int,
     store: TableStore,
     aggregates: list[RunningAggregate] = (),
     on_rows: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Handle one micro-batch of messages new to the stream: quarantine
-    rejects, store valid lines and write each aggregate's delta, all under
-    partition ``epoch``.  Running it again for the same epoch rewrites the
-    same partitions."""
-    batch = batch.persist()  # read twice, deduplication included
+    """Handle one micro-batch of what is new to the stream: quarantine
+    rejects and store valid lines under partition ``epoch``, and bring each
+    aggregate up to date.  Running it again for the same epoch changes nothing."""
+    first_seen = first_seen.persist()  # read several times, deduplication included
+    batch = first_seen.where("kind = 'message'").select("message.*")
     quarantine(batch, store, epoch)
-    earlier = _earlier(store, "bronze_stream", epoch)
     fresh = new_messages(batch, store, epoch)
-    batch.unpersist()
     for agg in aggregates:
-        store.write_partition(agg.delta(fresh, earlier), agg.name, EPOCH, epoch)
+        agg.update(store, agg.delta(fresh, first_seen), epoch)
+    first_seen.unpersist()
     if on_rows is not None:
         on_rows(fresh, epoch)
 
@@ -156,7 +167,7 @@ def run_feed_stream(
     maintaining the stored lines, the quarantine, the given aggregates and
     ``on_rows``; returns when no new file is left.  Run it again (after a
     stop, or when files arrived) to continue from the checkpoint."""
-    stream = read_feed_stream(spark, folder, pattern, files_per_batch).dropDuplicates(["msg_id"])
+    stream = first_seen_rows(read_feed_stream(spark, folder, pattern, files_per_batch), aggregates)
     query = (
         stream.writeStream.foreachBatch(lambda batch, epoch: process_batch(batch, epoch, store, aggregates, on_rows))
         .option("checkpointLocation", checkpoint)
@@ -175,7 +186,7 @@ def daily_revenue_aggregate() -> RunningAggregate:
         return _with_cents(df).where(F.col("InvoiceDate").isNotNull()).withColumn("Date", F.to_date("InvoiceDate"))
 
     return RunningAggregate(
-        "daily_revenue_deltas", ["Date"], rows,
+        "daily_revenue_totals", ["Date"], rows,
         sums={"_cents": F.sum("_cents"), "DailyLines": F.count(F.lit(1))},
         distincts={"DailyOrders": "InvoiceNo", "DailyCustomers": "CustomerID"},
     )
@@ -187,7 +198,7 @@ def country_month_aggregate() -> RunningAggregate:
         return dated.withColumns({"Year": F.year("InvoiceDate"), "Month": F.month("InvoiceDate")})
 
     return RunningAggregate(
-        "country_month_deltas", ["Country", "Year", "Month"], rows,
+        "country_month_totals", ["Country", "Year", "Month"], rows,
         sums={"_cents": F.sum("_cents"), "Lines": F.count(F.lit(1))},
         distincts={"Orders": "InvoiceNo", "Customers": "CustomerID"},
     )
@@ -198,7 +209,7 @@ def customer_aggregate() -> RunningAggregate:
         return _with_cents(df).where(F.col("_cents") > 0)
 
     return RunningAggregate(
-        "customer_deltas", ["CustomerID", "Country"], rows,
+        "customer_totals", ["CustomerID", "Country"], rows,
         sums={"_cents": F.sum("_cents"), "Lines": F.count(F.lit(1))},
         distincts={"Frequency": "InvoiceNo"},
         maxes={"LastPurchase": F.max("InvoiceDate")},
