@@ -30,6 +30,11 @@ def test_silver_dedup_is_limited_before_the_shuffle_and_filters_are_pushed(spark
     assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(InvoiceNo") == 1
 
 
+def test_discarded_lines_are_found_in_one_pass(spark):
+    plan = _plan(jobs.dedup_discarded_lines(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and plan.count("hashpartitioning(") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     ["segment_insights", "top_products", "monthly_trends", "cohort_retention", "invoice_totals", "approx_rfm_cutoffs"],
