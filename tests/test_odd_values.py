@@ -63,6 +63,16 @@ def test_stream_reads_a_feed_stored_as_a_folder(spark, tmp_path):
     assert streams.streaming_bronze_ingest(spark, str(tmp_path)).count() == streams.streaming_bronze_ingest(spark, data_dir()).count() > 0
 
 
+def test_the_map_of_keys_misses_none(spark):
+    key = [F.when(F.col("id") > 2, F.col("id").cast("string")).alias("InvoiceNo"), F.lit(None).cast("string").alias("StockCode")]
+    lines = spark.range(3000).select(*key, F.col("id").cast("int").alias("CustomerID"))
+    keys = upsert.key_map(lines.where("CustomerID % 3 = 0"))
+    inside = {r.CustomerID for r in upsert.by_map(lines, keys).collect()}
+    outside = {r.CustomerID for r in upsert.by_map(lines, keys, inside=False).collect()}
+    assert inside >= set(range(0, 3000, 3)) and len(inside) < 1010
+    assert inside | outside == set(range(3000)) and not inside & outside
+
+
 def test_merge_removes_what_a_stopped_merge_left(spark, store):
     inputs = Inputs(spark, data_dir())
     Layers(inputs, store).silver
