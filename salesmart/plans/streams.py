@@ -22,6 +22,10 @@ from salesmart.sources.inputs import Inputs
 from salesmart.sources.store import TableStore
 from salesmart.streaming import feed
 
+#: Bytes of new feed files that a micro-batch takes together.  Each batch updates
+#: whole tables, so one for every small file would repeat that work for each file.
+BATCH_BYTES = 1 << 30
+
 
 def feed_files(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     """The folder and file pattern of the feed, which is either one file or,
@@ -45,14 +49,14 @@ def _setup(spark: SparkSession, job: str, source_dir: str):
 def streaming_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     store, checkpoint = _setup(spark, "bronze", source_dir)
     folder, pattern = feed_files(spark, source_dir)
-    feed.run_feed_stream(spark, folder, store, checkpoint, pattern=pattern)
+    feed.run_feed_stream(spark, folder, store, checkpoint, pattern=pattern, bytes_per_batch=BATCH_BYTES)
     return store.read("bronze_stream").select(*feed.FEED_BRONZE_COLUMNS)
 
 
 def _aggregate(spark: SparkSession, source_dir: str, agg: feed.RunningAggregate) -> DataFrame:
     store, checkpoint = _setup(spark, agg.name, source_dir)
     folder, pattern = feed_files(spark, source_dir)
-    feed.run_feed_stream(spark, folder, store, checkpoint, [agg], pattern=pattern)
+    feed.run_feed_stream(spark, folder, store, checkpoint, [agg], pattern=pattern, bytes_per_batch=BATCH_BYTES)
     return agg.current(store.read(agg.name))
 
 
@@ -83,5 +87,5 @@ def streaming_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         upsert.merge_into_silver(store, lines)
 
     folder, pattern = feed_files(spark, source_dir)
-    feed.run_feed_stream(spark, folder, store, checkpoint, on_rows=upsert_rows, pattern=pattern)
+    feed.run_feed_stream(spark, folder, store, checkpoint, on_rows=upsert_rows, pattern=pattern, bytes_per_batch=BATCH_BYTES)
     return store.read("silver").select(*SILVER_COLUMNS)

@@ -32,15 +32,14 @@ EPOCH = "_epoch"
 FEED_BRONZE_COLUMNS = BRONZE_COLUMNS + FEED_COLUMNS
 
 
-def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The feed folder as a stream of Parquet files under the fixed schema,
-    ``files_per_batch`` new files per micro-batch."""
-    stream = (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_feed_stream(
+    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The feed folder as a stream of Parquet files under the fixed schema.  A
+    micro-batch takes ``files_per_batch`` new files or, if it is given, as many
+    as ``bytes_per_batch`` hold."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    stream = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern).option(*limit).parquet(folder)
     return stream.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
@@ -162,12 +161,13 @@ def run_feed_stream(
     on_rows: Callable[[DataFrame, int], None] | None = None,
     pattern: str = "invoice_updates*.parquet",
     files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Consume the new files of the feed folder from the checkpoint on,
     maintaining the stored lines, the quarantine, the given aggregates and
     ``on_rows``; returns when no new file is left.  Run it again (after a
     stop, or when files arrived) to continue from the checkpoint."""
-    stream = first_seen_rows(read_feed_stream(spark, folder, pattern, files_per_batch), aggregates)
+    stream = first_seen_rows(read_feed_stream(spark, folder, pattern, files_per_batch, bytes_per_batch), aggregates)
     query = (
         stream.writeStream.foreachBatch(lambda batch, epoch: process_batch(batch, epoch, store, aggregates, on_rows))
         .option("checkpointLocation", checkpoint)

@@ -63,6 +63,14 @@ def test_stream_reads_a_feed_stored_as_a_folder(spark, tmp_path):
     assert streams.streaming_bronze_ingest(spark, str(tmp_path)).count() == streams.streaming_bronze_ingest(spark, data_dir()).count() > 0
 
 
+def test_small_feed_files_are_taken_together(spark, tmp_path):
+    feed = spark.read.parquet(f"{data_dir()}/invoice_updates.parquet")
+    feed.repartition(5).write.parquet(str(tmp_path / "invoice_updates.parquet"))
+    streams.streaming_bronze_ingest(spark, str(tmp_path))
+    store, _ = streams._setup(spark, "bronze", str(tmp_path))
+    assert [r[0] for r in store.read("bronze_stream").select("_epoch").distinct().collect()] == [0]
+
+
 def test_the_map_of_keys_misses_none(spark):
     key = [F.when(F.col("id") > 2, F.col("id").cast("string")).alias("InvoiceNo"), F.lit(None).cast("string").alias("StockCode")]
     lines = spark.range(3000).select(*key, F.col("id").cast("int").alias("CustomerID"))
