@@ -35,6 +35,12 @@ def test_discarded_lines_are_found_in_one_pass(spark):
     assert "Join" not in plan and plan.count("hashpartitioning(") == 1
 
 
+def test_copies_are_counted_after_lines_are_dealt_out(spark):
+    plan = _plan(jobs.duplicate_raw_lines(spark, data_dir("sf0.001")))
+    tree = plan[: plan.index("\n(1) ")]
+    assert tree.rindex("HashAggregate (") < tree.index("Exchange (") and plan.count("hashpartitioning(") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     ["segment_insights", "top_products", "monthly_trends", "cohort_retention", "invoice_totals", "approx_rfm_cutoffs"],
