@@ -8,6 +8,9 @@ import pytest
 
 from salesmart.operators import ranking
 from salesmart.plans import jobs
+from salesmart.plans.layers import Layers
+from salesmart.sources.inputs import Inputs
+from salesmart.sources.store import TableStore
 from tests.helpers import data_dir
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"]
@@ -35,6 +38,12 @@ def test_discarded_lines_are_found_in_one_pass(spark):
     assert "Join" not in plan and plan.count("hashpartitioning(") == 1
 
 
+def test_saved_silver_is_moved_once(spark, store, monkeypatch):
+    gathered = {}
+    monkeypatch.setattr(TableStore, "write", lambda self, df, name, by=(), merge_schema=False, gather=True: gathered.update({name: gather}) or df)
+    assert Layers(Inputs(spark, data_dir("sf0.001")), store).silver.columns and gathered["silver"] is False
+
+
 def test_copies_are_counted_after_lines_are_dealt_out(spark):
     plan = _plan(jobs.duplicate_raw_lines(spark, data_dir("sf0.001")))
     tree = plan[: plan.index("\n(1) ")]

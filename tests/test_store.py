@@ -100,3 +100,12 @@ def test_a_stream_goes_on_where_it_ended(spark, tmp_path):
         whole = content(job(spark, str(tmp_path)))
         assert whole == content(job(spark, data_dir())) != before
         assert content(job(spark, str(tmp_path))) == whole
+
+
+def test_tasks_can_add_their_own_files_to_a_partition(spark, store):
+    rows = spark.range(0, 100, 1, 4).withColumn("m", F.col("id") % 2)
+    saved = store.write(rows, "own_files", ["m"], gather=False)
+    assert sorted(r.id for r in saved.collect()) == list(range(100))
+    assert saved.select(F.input_file_name()).distinct().count() == 8
+    store.replace_partitions(saved.where("m = 1 and id < 50"), "own_files", [{"m": 1}], gather=False)
+    assert sorted(r.id for r in store.read("own_files").collect()) == sorted([*range(0, 100, 2), *range(1, 50, 2)])
