@@ -11,7 +11,7 @@ from salesmart.functions.money import from_cents, line_total, to_cents
 from salesmart.functions.times import parse_invoice_time
 from salesmart.operators.cleaning import customer_id
 from salesmart.operators.enrich import keep_latest, keep_latest_order
-from salesmart.operators.upsert import matching
+from salesmart.operators.upsert import by_map, key_map, matching
 from salesmart.schema import LINE_KEY
 
 
@@ -62,16 +62,23 @@ def cancellations(lines: DataFrame) -> DataFrame:
 
 def net_of_cancellations(silver: DataFrame, cancelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sales lines less the units cancelled against them, and the cancellations
-    that match no sale.  No more units are taken back than were sold."""
+    that match no sale.  No more units are taken back than were sold.
+
+    A small map of the cancelled keys tells apart the sales that surely have no
+    cancellation, so only the others are moved to be joined."""
+    cancelled = cancelled.checkpoint(eager=True)
+    keys = key_map(cancelled.select(F.col("Cancelled").alias("InvoiceNo"), "StockCode", "CustomerID"))
+    near, far = by_map(silver, keys), by_map(silver, keys, inside=False)
     back = cancelled.select(
         F.col("Cancelled").alias("_invoice"), F.col("StockCode").alias("_code"), F.col("CustomerID").alias("_customer"),
         (-F.col("Quantity").cast("long")).alias("_units"),
     )
     same = (F.col("InvoiceNo") == F.col("_invoice")) & F.col("StockCode").eqNullSafe(F.col("_code")) & (F.col("CustomerID") == F.col("_customer"))
     units = F.least(F.coalesce("_units", F.lit(0).cast("long")), F.col("Quantity").cast("long"))
-    net = silver.join(back, same, "left").withColumn("CancelledQuantity", units)
+    joined = near.join(back, same, "left").select(*[near[c] for c in silver.columns], "_units")
+    net = joined.unionByName(far.withColumn("_units", F.lit(None).cast("long"))).withColumn("CancelledQuantity", units)
     net = net.withColumn("NetQuantity", F.col("Quantity") - F.col("CancelledQuantity"))
-    sales = silver.select(F.col("InvoiceNo").alias("_invoice"), F.col("StockCode").alias("_code"), F.col("CustomerID").alias("_customer"))
+    sales = near.select(F.col("InvoiceNo").alias("_invoice"), F.col("StockCode").alias("_code"), F.col("CustomerID").alias("_customer"))
     same = (F.col("Cancelled") == F.col("_invoice")) & F.col("StockCode").eqNullSafe(F.col("_code")) & (F.col("CustomerID") == F.col("_customer"))
     return (
         net.select(
