@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from salesmart.operators import ranking
+from salesmart.operators import enrich, ranking
 from salesmart.plans import jobs
 from salesmart.plans.layers import Layers
 from salesmart.sources.inputs import Inputs
@@ -44,6 +44,19 @@ def test_saved_silver_is_moved_once(spark, store, monkeypatch):
     assert Layers(Inputs(spark, data_dir("sf0.001")), store).silver.columns and gathered["silver"] is False
 
 
+@pytest.mark.parametrize("name", ["top_products"])
+def test_product_sales_send_no_invoices(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "Expand" not in plan and plan.count("hashpartitioning(InvoiceNo") == 1
+
+
+def test_invoices_are_marked_once_per_key(spark):
+    rows = [("1", "A", 5), ("1", "A", 6), ("1", "A", None), ("1", None, 5), ("2", "A", 5), (None, "A", 5), (None, None, 5)]
+    lines = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, CustomerID int")
+    marked = enrich.mark_invoices(lines, ["StockCode"]).groupBy("StockCode").sum("_invoice")
+    assert {tuple(r) for r in marked.collect()} == {("A", 2), (None, 1)}
+
+
 def test_copies_are_counted_after_lines_are_dealt_out(spark):
     plan = _plan(jobs.duplicate_raw_lines(spark, data_dir("sf0.001")))
     tree = plan[: plan.index("\n(1) ")]
