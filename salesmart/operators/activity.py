@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import WIDE, from_cents, half_up_div, mean_cents, share_pct, to_cents
 from salesmart.functions.times import month_index, year_month_label
+from salesmart.operators.enrich import mark_invoices
 
 
 def _dated(silver: DataFrame) -> DataFrame:
@@ -193,11 +194,12 @@ def daily_revenue_calendar(silver: DataFrame) -> DataFrame:
 
 def product_monthly_sales(silver: DataFrame, category: str = "Product") -> DataFrame:
     """Quantity, revenue, orders and customers per product and month."""
-    rows = _dated(silver).where(F.col("ProductCategory") == F.lit(category))
-    g = rows.groupBy("StockCode", "Description", "Year", "Month").agg(
+    key = ["StockCode", "Description", "Year", "Month"]
+    rows = mark_invoices(_dated(silver).where(F.col("ProductCategory") == F.lit(category)), key)
+    g = rows.groupBy(*key).agg(
         F.sum("Quantity").alias("Quantity"),
         F.sum(to_cents("TotalPrice")).alias("_cents"),
-        F.count_distinct("InvoiceNo").alias("Orders"),
+        F.sum("_invoice").alias("Orders"),
         F.count_distinct("CustomerID").alias("Customers"),
     )
     return g.select(

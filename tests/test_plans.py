@@ -44,7 +44,7 @@ def test_saved_silver_is_moved_once(spark, store, monkeypatch):
     assert Layers(Inputs(spark, data_dir("sf0.001")), store).silver.columns and gathered["silver"] is False
 
 
-@pytest.mark.parametrize("name", ["top_products"])
+@pytest.mark.parametrize("name", ["product_monthly_sales", "top_products"])
 def test_product_sales_send_no_invoices(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "Expand" not in plan and plan.count("hashpartitioning(InvoiceNo") == 1
