@@ -47,7 +47,6 @@ def invoice_totals(silver: DataFrame) -> DataFrame:
 def product_category_summary(silver: DataFrame) -> DataFrame:
     """Lines, quantity, revenue, orders and customers per category with its
     share of all revenue (NULL when the total is 0)."""
-    total = silver.agg(F.sum(to_cents("TotalPrice"))).scalar()
     g = silver.groupBy("ProductCategory").agg(
         F.count(F.lit(1)).alias("Lines"),
         F.sum("Quantity").alias("Quantity"),
@@ -57,7 +56,8 @@ def product_category_summary(silver: DataFrame) -> DataFrame:
     )
     return g.select(
         "ProductCategory", "Lines", "Quantity", from_cents("_cents").alias("Revenue"), "Orders", "Customers",
-        share_pct("_cents", total).alias("RevenueShare"),
+        # one row for each category of the rules
+        share_pct("_cents", F.sum("_cents").over(Window.partitionBy())).alias("RevenueShare"),
     )
 
 

@@ -50,6 +50,11 @@ def test_product_sales_send_no_invoices(spark, name):
     assert "Expand" not in plan and plan.count("hashpartitioning(InvoiceNo") == 1
 
 
+def test_category_shares_need_silver_once(spark):
+    plan = _plan(jobs.product_category_summary(spark, data_dir("sf0.001")))
+    assert plan.count("hashpartitioning(InvoiceNo") == 1
+
+
 def test_invoices_are_marked_once_per_key(spark):
     rows = [("1", "A", 5), ("1", "A", 6), ("1", "A", None), ("1", None, 5), ("2", "A", 5), (None, "A", 5), (None, None, 5)]
     lines = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, CustomerID int")
