@@ -20,6 +20,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.ranking import global_row_number
+
 
 def baskets(silver: DataFrame, category: str = "Product") -> DataFrame:
     """One row per invoice with product lines: its sorted distinct codes."""
@@ -87,9 +89,8 @@ BLOCK_ITEMS = 512
 
 
 def basket_items(silver: DataFrame, category: str = "Product") -> DataFrame:
-    """Distinct (InvoiceNo, StockCode) of product lines with a code."""
-    rows = silver.where((F.col("ProductCategory") == F.lit(category)) & F.col("StockCode").isNotNull())
-    return rows.select("InvoiceNo", "StockCode").distinct()
+    """Distinct (InvoiceNo, StockCode) of product lines, NULL codes included."""
+    return silver.where(F.col("ProductCategory") == F.lit(category)).select("InvoiceNo", "StockCode").distinct()
 
 
 def co_occurrence_counts(items: DataFrame, min_together: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -97,39 +98,48 @@ def co_occurrence_counts(items: DataFrame, min_together: int, block_items: int =
     frequent codes found together in at least ``min_together`` baskets.
 
     Only codes in ``min_together`` baskets can be in such a pair, so the
-    others are dropped first.  The remaining codes of each basket are paired
-    through a self-join on the invoice and counted with a partial aggregate.
+    others are dropped first.  The remaining codes are numbered in their order,
+    since pairs of numbers take less room than pairs of texts.  Those of each
+    basket are paired through a self-join on the invoice and counted with a
+    partial aggregate.
     Baskets are bounded by invoice size; a basket with more than
     ``block_items`` codes is split into hash blocks, and each pair of blocks
     is joined under its own key, so no single task pairs a whole oversized
     basket."""
     counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_c"))
     frequent = counts.where(F.col("_c") >= min_together).select("StockCode")
-    kept = items.join(frequent, "StockCode", "left_semi")
+    codes = global_row_number(frequent, [F.col("StockCode")], "_id").withColumn("_id", F.col("_id").cast("int"))
+    kept = items.join(codes, "StockCode").select("InvoiceNo", "_id")
     sizes = kept.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("_m"))
     blocks = sizes.select("InvoiceNo", F.ceil(F.col("_m") / F.lit(block_items)).cast("int").alias("_nb"))
     keyed = kept.join(blocks, "InvoiceNo").withColumn(
-        "_b", F.pmod(F.xxhash64("StockCode"), F.col("_nb")).cast("int")
+        "_b", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int")
     )
     other = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     left = keyed.select(
-        "InvoiceNo", F.col("StockCode").alias("item_a"), F.col("_b").alias("_ba"), other.alias("_bb")
+        "InvoiceNo", F.col("_id").alias("_a"), F.col("_b").alias("_ba"), other.alias("_bb")
     )
     right = keyed.select(
-        "InvoiceNo", F.col("StockCode").alias("item_b"), other.alias("_ba"), F.col("_b").alias("_bb")
+        "InvoiceNo", F.col("_id").alias("_z"), other.alias("_ba"), F.col("_b").alias("_bb")
+    )
+    pairs = left.join(right, ["InvoiceNo", "_ba", "_bb"]).where(F.col("_a") < F.col("_z"))
+    pair = F.shiftleft(F.col("_a").cast("long"), 32) + F.col("_z")
+    together = pairs.groupBy(pair.alias("_pair")).agg(F.count(F.lit(1)).alias("together"))
+    found = together.where(F.col("together") >= min_together).select(
+        F.shiftright("_pair", 32).cast("int").alias("_a"), F.col("_pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("_z"), "together"
     )
-    pairs = left.join(right, ["InvoiceNo", "_ba", "_bb"]).where(F.col("item_a") < F.col("item_b"))
-    together = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together"))
-    return together.where(F.col("together") >= min_together)
+    first, second = (codes.select(F.col("_id").alias(i), F.col("StockCode").alias(c)) for i, c in (("_a", "item_a"), ("_z", "item_b")))
+    return found.join(first, "_a").join(second, "_z").select("item_a", "item_b", "together")
 
 
 def product_pair_affinity(silver: DataFrame, min_share: float = 0.001, floor: int = 2) -> DataFrame:
     """Pairs of codes bought together in at least max(floor, share of
     baskets) invoices, with support, confidence both ways and lift.
     ``n`` counts every invoice with a product line."""
-    products = silver.where(F.col("ProductCategory") == F.lit("Product"))
-    n = products.select("InvoiceNo").distinct().count()
+    # Saved once, so that the lines are read and deduplicated a single time.
     items = basket_items(silver).checkpoint(eager=True)
+    n = items.select("InvoiceNo").distinct().count()
+    items = items.where(F.col("StockCode").isNotNull())
     schema = (
         "item_a string, item_b string, together bigint, support double, confidence_a_b double, "
         "confidence_b_a double, lift double"

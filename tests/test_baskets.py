@@ -4,6 +4,7 @@ import math
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators import baskets
 from salesmart.plans import jobs
@@ -82,3 +83,17 @@ def test_min_count_is_exact():
     assert baskets.min_count(0.005, 1001) == 6
     assert baskets.min_count(0.001, 30, floor=2) == 2
     assert baskets.min_count(0.1, 30) == 3
+
+
+def test_pair_affinity_reads_lines_once_and_counts_invoices_without_codes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(invoice):
+        read.add(1)
+        return invoice
+
+    rows = [("1", "A"), ("1", "B"), ("2", "A"), ("2", "B"), ("3", None), ("4", "A")]
+    lines = spark.createDataFrame(rows, "InvoiceNo string, StockCode string").withColumn("ProductCategory", F.lit("Product"))
+    silver = lines.withColumn("InvoiceNo", F.udf(seen, "string")("InvoiceNo"))
+    assert [tuple(r)[:4] for r in baskets.product_pair_affinity(silver).collect()] == [("A", "B", 2, 0.5)]
+    assert read.value == len(rows)
