@@ -55,6 +55,16 @@ def test_category_shares_need_silver_once(spark):
     assert plan.count("hashpartitioning(InvoiceNo") == 1
 
 
+@pytest.mark.parametrize("name", ["layer_counts"])
+def test_reports_over_all_layers_rank_lines_once(spark, monkeypatch, name):
+    written = []
+    write = TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, df, table, *args, **named: written.append(table) or write(self, df, table, *args, **named))
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "row_number(" not in plan and "hashpartitioning(InvoiceNo" not in plan
+    assert written == ["report_lines"]  # the saved silver table is left alone
+
+
 def test_invoices_are_marked_once_per_key(spark):
     rows = [("1", "A", 5), ("1", "A", 6), ("1", "A", None), ("1", None, 5), ("2", "A", 5), (None, "A", 5), (None, None, 5)]
     lines = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, CustomerID int")
