@@ -55,7 +55,7 @@ def test_category_shares_need_silver_once(spark):
     assert plan.count("hashpartitioning(InvoiceNo") == 1
 
 
-@pytest.mark.parametrize("name", ["layer_counts"])
+@pytest.mark.parametrize("name", ["layer_counts", "revenue_reconciliation"])
 def test_reports_over_all_layers_rank_lines_once(spark, monkeypatch, name):
     written = []
     write = TableStore.write
