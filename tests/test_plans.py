@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from salesmart.operators import enrich, ranking
+from salesmart.operators import enrich, marts, ranking
 from salesmart.plans import jobs
 from salesmart.plans.layers import Layers
 from salesmart.sources.inputs import Inputs
@@ -50,6 +50,12 @@ def test_product_sales_send_no_invoices(spark, name):
     assert "Expand" not in plan and plan.count("hashpartitioning(InvoiceNo") == 1
 
 
+def test_products_are_measured_after_one_move_of_saved_lines(spark):
+    silver = jobs.layers(spark, data_dir("sf0.001")).silver
+    saved = spark.createDataFrame(silver.limit(50).collect(), silver.schema)
+    assert _plan(marts.product_performance(saved)).count("hashpartitioning(") == 1
+
+
 def test_category_shares_need_silver_once(spark):
     plan = _plan(jobs.product_category_summary(spark, data_dir("sf0.001")))
     assert plan.count("hashpartitioning(InvoiceNo") == 1
