@@ -1,8 +1,11 @@
 """Relations that must hold between the tables, whatever the data."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.functions import money
 from salesmart.plans import jobs
 from tests.helpers import data_dir
 
@@ -57,3 +60,11 @@ def test_new_plus_returning_is_active(spark, folder):
         (F.col("TotalPrice") > 0) & F.col("InvoiceDate").isNotNull()
     ).select("CustomerID").distinct().count()
     assert sum(r.NewCustomers for r in split) == customers
+
+
+def test_line_totals_are_exact_for_usual_and_other_prices(spark):
+    prices = [0.565, 1.005, 2.675, 0.00005, 0.12345, 1.15, 4.5, 99999.9999, 100000.01, 1e-9, 12345678901.25]
+    lines = [(q, p) for q in (1, 3, 7, 50, 999_999, 1_000_001, 2_147_483_647) for p in prices]
+    totals = spark.createDataFrame(lines, "Quantity int, UnitPrice double").select("*", money.line_total().alias("t")).collect()
+    exact = lambda r: float((r.Quantity * Decimal(repr(r.UnitPrice))).quantize(Decimal("0.01"), ROUND_HALF_UP))
+    assert [r for r in totals if r.t != exact(r)] == []
